@@ -29,10 +29,13 @@ def is_integer_text(c: Column | str) -> Column:
 
 
 def parse_integer(c: Column | str, to: str = "bigint") -> Column:
-    """Cast integer text to ``to``; anything else (or overflow) is NULL."""
-    c = _col(c)
-    digits = F.regexp_extract(c, INTEGER_TEXT, 1)
-    return F.when(c.rlike(INTEGER_TEXT), digits.try_cast(to))
+    """Cast integer text to ``to``; anything else (or overflow) is NULL.
+
+    One regular-expression pass: the captured digits are empty when the text
+    does not match.
+    """
+    digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
+    return F.when(digits != "", digits.try_cast(to))
 
 
 def parse_amount(c: Column | str) -> Column:

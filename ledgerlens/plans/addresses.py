@@ -16,7 +16,10 @@ from ledgerlens.plans.common import address_roles, with_amount
 from ledgerlens.plans.rankings import contract_flags
 from ledgerlens.sources import read_contracts, read_scam_reports, read_transactions
 
-ZERO = F.lit(0).cast("decimal(38,0)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,0)")
 
 
 def address_first_last_seen(tx: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def net_flow_by_address(tx: DataFrame) -> DataFrame:
     rows = with_amount(tx).where(F.col("amount").isNotNull())
     roles = address_roles(rows, "amount")
     per = roles.groupBy("address").agg(
-        F.coalesce(F.sum(F.when(F.col("is_recipient") == 1, F.col("amount"))), ZERO).alias("received"),
-        F.coalesce(F.sum(F.when(F.col("is_sender") == 1, F.col("amount"))), ZERO).alias("sent"))
+        F.coalesce(F.sum(F.when(F.col("is_recipient") == 1, F.col("amount"))), _zero()).alias("received"),
+        F.coalesce(F.sum(F.when(F.col("is_sender") == 1, F.col("amount"))), _zero()).alias("sent"))
     return per.select("address", "received", "sent",
                       (F.col("received") - F.col("sent")).cast("decimal(38,0)").alias("net"))
 
