@@ -73,11 +73,11 @@ def monthly_new_addresses(tx: DataFrame) -> DataFrame:
 
 def net_flow_by_address(tx: DataFrame) -> DataFrame:
     """Exact received minus sent per address over valid amounts (fees ignored)."""
-    rows = with_amount(tx).where(F.col("amount").isNotNull())
-    roles = address_roles(rows, "amount")
+    roles = address_roles(with_amount(tx), "amount")
     per = roles.groupBy("address").agg(
         F.coalesce(F.sum(F.when(F.col("is_recipient") == 1, F.col("amount"))), _zero()).alias("received"),
-        F.coalesce(F.sum(F.when(F.col("is_sender") == 1, F.col("amount"))), _zero()).alias("sent"))
+        F.coalesce(F.sum(F.when(F.col("is_sender") == 1, F.col("amount"))), _zero()).alias("sent"),
+        F.count("amount").alias("n")).where(F.col("n") > 0)
     return per.select("address", "received", "sent",
                       (F.col("received") - F.col("sent")).cast("decimal(38,0)").alias("net"))
 
@@ -117,10 +117,10 @@ def token_standard_value(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     Rows are reduced to (month, recipient) before the lookup of the
     recipient's kind.
     """
-    rows = with_amount(tx).withColumn("m", month_start("block_ts")).where(
-        F.col("m").isNotNull() & F.col("amount").isNotNull())
-    per = rows.groupBy("m", F.col("to_address").alias("address")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("v"))
+    rows = with_amount(tx).withColumn("m", month_start("block_ts")).where(F.col("m").isNotNull())
+    per = (rows.groupBy("m", F.col("to_address").alias("address"))
+           .agg(F.count("amount").alias("n"), F.sum("amount").alias("v"))
+           .where(F.col("n") > 0))
     flags = contract_flags(contracts).withColumn("is_contract", F.lit(True))
     kinds = per.join(flags, "address", "left")
     kind = (F.when(F.col("is_erc20"), "erc20").when(F.col("is_erc721"), "erc721")

@@ -24,12 +24,18 @@ def one_block_per_height(blocks: DataFrame) -> DataFrame:
     return one_row_per_key(blocks, "block_number", BLOCK_ORDER, count_col="copies")
 
 
-def _collapsed(blocks: DataFrame) -> DataFrame:
-    return with_month(one_row_per_key(blocks, "block_number", BLOCK_ORDER))
+def _collapsed(blocks: DataFrame, *cols: str) -> DataFrame:
+    """One row per height carrying only ``cols`` (plus the ordering keys).
+
+    Rows equal in ``block_hash`` are copies, so the ordering keys decide the
+    surviving row and the other columns need not travel through the shuffle.
+    """
+    keep = ["block_number"] + BLOCK_ORDER + [c for c in cols if c not in BLOCK_ORDER]
+    return with_month(one_row_per_key(blocks.select(*keep), "block_number", BLOCK_ORDER))
 
 
 def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
-    rows = _collapsed(blocks).where(F.col("m").isNotNull() & F.col("gas_used").isNotNull()
+    rows = _collapsed(blocks, "gas_limit").where(F.col("m").isNotNull() & F.col("gas_used").isNotNull()
                                     & (F.col("gas_limit") > 0))
     util = F.col("gas_used").cast("double") / F.col("gas_limit").cast("double")
     return (rows.groupBy("m").agg(F.count(F.lit(1)).alias("blocks"),
@@ -40,7 +46,7 @@ def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
 
 
 def monthly_empty_block_share(blocks: DataFrame) -> DataFrame:
-    rows = _collapsed(blocks).where(F.col("m").isNotNull())
+    rows = _collapsed(blocks, "tx_count").where(F.col("m").isNotNull())
     agg = rows.groupBy("m").agg(F.count(F.lit(1)).alias("blocks"),
                                 F.count(F.when(F.col("tx_count") == 0, 1)).alias("empty_blocks"))
     return agg.select(month_label("m").alias("month"), "blocks", "empty_blocks",
@@ -53,7 +59,7 @@ def miner_monthly_share(blocks: DataFrame) -> DataFrame:
     The window runs over the (month, miner) aggregate, so each month holds
     one row per distinct miner of that month.
     """
-    rows = _collapsed(blocks).where(F.col("m").isNotNull())
+    rows = _collapsed(blocks, "miner").where(F.col("m").isNotNull())
     per = rows.groupBy("m", "miner").agg(F.count(F.lit(1)).alias("blocks"))
     month = Window.partitionBy("m")
     ranked = Window.partitionBy("m").orderBy(F.col("blocks").desc(), F.col("miner").asc_nulls_first())
@@ -73,7 +79,7 @@ def miner_concentration(blocks: DataFrame, top: int = 5) -> DataFrame:
 
 def block_interval_stats(blocks: DataFrame) -> DataFrame:
     """Monthly count, mean and extremes of the gap to the previous height."""
-    heights = one_row_per_key(blocks, "block_number", BLOCK_ORDER).select("block_number", "block_ts")
+    heights = _collapsed(blocks).select("block_number", "block_ts")
     linked = with_previous(heights, "block_number", ["block_ts"])
     rows = with_month(linked.where(F.col("prev_block_number").isNotNull()))
     rows = rows.where(F.col("m").isNotNull()).withColumn(

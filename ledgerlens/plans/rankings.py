@@ -21,10 +21,17 @@ from ledgerlens.sources import read_blocks, read_contracts, read_transactions
 
 
 def received_totals(tx: DataFrame) -> DataFrame:
-    """Exact total and count of valid amounts per recipient text."""
-    return (with_amount(tx).where(F.col("amount").isNotNull())
+    """Exact total and count of valid amounts per recipient text.
+
+    Invalid amounts are NULL, which ``sum`` and ``count`` skip; recipients
+    without a valid amount are dropped after the aggregate.  Filtering rows
+    first would make Spark evaluate the amount parser twice per row (once in
+    the filter, once in the projection).
+    """
+    return (with_amount(tx)
             .groupBy(F.col("to_address").alias("address"))
-            .agg(F.sum("amount").alias("total_value"), F.count(F.lit(1)).alias("tx_count")))
+            .agg(F.sum("amount").alias("total_value"), F.count("amount").alias("tx_count"))
+            .where(F.col("tx_count") > 0))
 
 
 def _contract_addresses(contracts: DataFrame) -> DataFrame:
@@ -83,9 +90,7 @@ def top_miners_by_block_size(blocks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _recipients_ranked(tx: DataFrame, k: int) -> DataFrame:
-    per = (with_amount(tx).where(F.col("amount").isNotNull())
-           .groupBy(F.col("to_address").alias("address"))
-           .agg(F.sum("amount").alias("total_value")))
+    per = received_totals(tx).select("address", "total_value")
     return top_k(per, "total_value", ["address"], k)
 
 
@@ -101,35 +106,38 @@ def pre_fork_top_recipients(tx: DataFrame, cutoff: int = FORK_CUTOFF, k: int = 1
 
 def fork_recipient_shift(tx: DataFrame, cutoff: int = FORK_CUTOFF) -> DataFrame:
     """Per recipient, exact totals before and after the cutoff and the change."""
-    rows = with_amount(tx).where(F.col("amount").isNotNull() & F.col("block_ts").isNotNull())
+    rows = with_amount(tx.where(F.col("block_ts").isNotNull()))
     before = F.col("block_ts") < cutoff
     zero = F.lit(0).cast("decimal(38,0)")
     per = rows.groupBy(F.col("to_address").alias("address")).agg(
         F.coalesce(F.sum(F.when(before, F.col("amount"))), zero).alias("before"),
-        F.coalesce(F.sum(F.when(~before, F.col("amount"))), zero).alias("after"))
+        F.coalesce(F.sum(F.when(~before, F.col("amount"))), zero).alias("after"),
+        F.count("amount").alias("n")).where(F.col("n") > 0)
     return per.select("address", "before", "after",
                       (F.col("after") - F.col("before")).cast("decimal(38,0)").alias("change"))
 
 
 def top_senders_by_value(tx: DataFrame, k: int = 10) -> DataFrame:
-    per = (with_amount(tx).where(F.col("amount").isNotNull())
-           .groupBy(F.col("from_address").alias("address"))
-           .agg(F.sum("amount").alias("total_value"), F.count(F.lit(1)).alias("tx_count")))
+    per = (with_amount(tx).groupBy(F.col("from_address").alias("address"))
+           .agg(F.sum("amount").alias("total_value"), F.count("amount").alias("tx_count"))
+           .where(F.col("tx_count") > 0))
     return top_k(per, "total_value", ["address"], k)
 
 
 def top_address_pairs_by_value(tx: DataFrame, k: int = 100) -> DataFrame:
-    per = (with_amount(tx).where(F.col("amount").isNotNull() & F.col("to_address").isNotNull())
+    per = (with_amount(tx.where(F.col("to_address").isNotNull()))
            .groupBy("from_address", "to_address")
-           .agg(F.sum("amount").alias("total_value"), F.count(F.lit(1)).alias("tx_count")))
+           .agg(F.sum("amount").alias("total_value"), F.count("amount").alias("tx_count"))
+           .where(F.col("tx_count") > 0))
     return top_k(per, "total_value", ["from_address", "to_address"], k)
 
 
 def monthly_top_recipients(tx: DataFrame, k: int = 10) -> DataFrame:
     """Per month the k recipients with the largest totals, ranked 1..k."""
-    rows = with_month(with_amount(tx)).where(F.col("m").isNotNull() & F.col("amount").isNotNull())
+    rows = with_month(with_amount(tx)).where(F.col("m").isNotNull())
     per = (rows.groupBy("m", F.col("to_address").alias("address"))
-           .agg(F.sum("amount").alias("total_value")))
+           .agg(F.sum("amount").alias("total_value"), F.count("amount").alias("n"))
+           .where(F.col("n") > 0))
     ranked = top_k_per_group(per, ["m"], "total_value", ["address"], k)
     return ranked.select(month_label("m").alias("month"), "rank", "address", "total_value")
 
