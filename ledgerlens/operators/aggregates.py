@@ -30,6 +30,16 @@ def exact_mean(c: Column | str) -> Column:
     return F.when(n > 0, F.sum(c.cast(EXACT)).cast("double") / n)
 
 
-def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
-    """Grouped row count (partial count before the shuffle)."""
+def count_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFrame:
+    """Grouped row count on one or more keys (partial count before the shuffle)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def sum_by(df: DataFrame, key: str | Column, col: str, name: str = "total") -> DataFrame:
+    """Exact grouped sum as ``decimal(38,0)``."""
+    return df.groupBy(key).agg(exact_sum(col).alias(name))
+
+
+def mean_by(df: DataFrame, key: str | Column, col: str, name: str = "mean") -> DataFrame:
+    """Grouped exact mean (exact sum / count, as a double)."""
+    return df.groupBy(key).agg(exact_mean(col).alias(name))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_label
-from ledgerlens.operators import exact_mean, one_row_per_key, with_previous
+from ledgerlens.operators import (
+    contract_blocks, exact_mean, keep_nonzero, one_row_per_key, with_previous,
+)
 from ledgerlens.plans.common import with_month
 from ledgerlens.sources import read_blocks, read_contracts, read_transactions
 
@@ -132,18 +134,13 @@ def orphan_contracts(contracts: DataFrame, blocks: DataFrame) -> DataFrame:
                           .otherwise("no_block").alias("reason"))
 
 
-def _contract_named_blocks(blocks: DataFrame, contracts: DataFrame) -> DataFrame:
-    texts = contracts.select(F.col("block_number").alias("named")).where(F.col("named").isNotNull())
-    return blocks.join(texts, blocks["block_number"].cast("string") == texts["named"], "left_semi")
-
-
 def _contract_block_monthly_mean(blocks: DataFrame, contracts: DataFrame, measure: str,
                                  out: str) -> DataFrame:
-    named = _contract_named_blocks(blocks, contracts).where(F.col(measure).isNotNull())
+    named = contract_blocks(blocks, contracts).where(F.col(measure).isNotNull())
     best = (named.groupBy("block_number")
             .agg(F.max(F.struct("block_ts", measure)).alias("b"))
             .select(F.col("b.block_ts").alias("block_ts"), F.col(f"b.{measure}").alias(measure)))
-    rows = with_month(best.where(F.col(measure) != 0)).where(F.col("m").isNotNull())
+    rows = with_month(keep_nonzero(best, measure)).where(F.col("m").isNotNull())
     return (rows.groupBy("m").agg(exact_mean(measure).alias(out))
             .select(month_label("m").alias("month"), out))
 

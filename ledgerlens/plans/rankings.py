@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens import FORK_CUTOFF
 from ledgerlens.functions import month_label
-from ledgerlens.operators import exact_sum, top_k, top_k_per_group
+from ledgerlens.operators import (
+    before_cutoff, contract_transactions, exact_sum, from_cutoff, join_contract_totals,
+    keep_positive, nonzero_totals, top_k, top_k_per_group,
+)
 from ledgerlens.plans.common import with_amount, with_month
 from ledgerlens.sources import read_blocks, read_contracts, read_transactions
 
@@ -34,10 +37,6 @@ def received_totals(tx: DataFrame) -> DataFrame:
             .where(F.col("tx_count") > 0))
 
 
-def _contract_addresses(contracts: DataFrame) -> DataFrame:
-    return contracts.select("address").where(F.col("address").isNotNull())
-
-
 def contract_flags(contracts: DataFrame) -> DataFrame:
     """One row per contract address: true if any of its rows has the flag."""
     return (contracts.where(F.col("address").isNotNull()).groupBy("address").agg(
@@ -51,23 +50,20 @@ def address_received_totals(tx: DataFrame) -> DataFrame:
 
 def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """Contracts by total received; each address once, zero totals dropped."""
-    totals = received_totals(tx).where(F.col("total_value") != 0)
-    named = totals.join(_contract_addresses(contracts), "address", "left_semi")
+    named = contract_transactions(nonzero_totals(received_totals(tx)), contracts, on="address")
     return top_k(named.select("address", "total_value"), "total_value", ["address"], k)
 
 
 def top_contract_listings_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """Totals paired with every contract row of the address; zero totals stay."""
-    totals = received_totals(tx).select("address", "total_value")
-    listed = totals.join(_contract_addresses(contracts), "address", "inner")
+    listed = join_contract_totals(received_totals(tx).select("address", "total_value"), contracts)
     return top_k(listed, "total_value", ["address"], k)
 
 
 def contract_received_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every contract with a nonzero total, with its token-interface flags."""
     flags = contract_flags(contracts)
-    totals = received_totals(tx).where(F.col("total_value") != 0)
-    return totals.join(flags, "address", "inner").select(
+    return nonzero_totals(received_totals(tx)).join(flags, "address", "inner").select(
         "address", "total_value", "tx_count", "is_erc20", "is_erc721")
 
 
@@ -76,7 +72,7 @@ def top_contracts_by_tx_count(tx: DataFrame, contracts: DataFrame, k: int = 10)
     pairs = (tx.where(F.col("to_address").isNotNull())
              .groupBy(F.col("to_address").alias("address"), "from_address")
              .agg(F.count(F.lit(1)).alias("n")))
-    named = pairs.join(_contract_addresses(contracts), "address", "left_semi")
+    named = contract_transactions(pairs, contracts, on="address")
     per = named.groupBy("address").agg(F.sum("n").alias("tx_count"),
                                        F.count(F.lit(1)).alias("senders"))
     return top_k(per, "tx_count", ["address"], k)
@@ -84,7 +80,7 @@ def top_contracts_by_tx_count(tx: DataFrame, contracts: DataFrame, k: int = 10)
 
 def top_miners_by_block_size(blocks: DataFrame, k: int = 10) -> DataFrame:
     """Miners by total bytes over blocks with positive size; copies all count."""
-    per = (blocks.where(F.col("size") > 0).groupBy("miner")
+    per = (keep_positive(blocks, "size").groupBy("miner")
            .agg(exact_sum("size").alias("total_size")))
     return top_k(per, "total_size", ["miner"], k)
 
@@ -96,12 +92,12 @@ def _recipients_ranked(tx: DataFrame, k: int) -> DataFrame:
 
 def post_fork_top_recipients(tx: DataFrame, cutoff: int = FORK_CUTOFF, k: int = 10) -> DataFrame:
     """Recipients of any kind ('' and NULL included) from the cutoff on."""
-    return _recipients_ranked(tx.where(F.col("block_ts") >= cutoff), k)
+    return _recipients_ranked(from_cutoff(tx, cutoff), k)
 
 
 def pre_fork_top_recipients(tx: DataFrame, cutoff: int = FORK_CUTOFF, k: int = 10) -> DataFrame:
     """Recipients of any kind strictly before the cutoff."""
-    return _recipients_ranked(tx.where(F.col("block_ts") < cutoff), k)
+    return _recipients_ranked(before_cutoff(tx, cutoff), k)
 
 
 def fork_recipient_shift(tx: DataFrame, cutoff: int = FORK_CUTOFF) -> DataFrame:
