@@ -151,6 +151,25 @@ def contract_creation_tx_monthly(tx: DataFrame) -> DataFrame:
             .select(month_label("m").alias("month"), "creations", "null_recipient", "avg_gas"))
 
 
+def contract_first_use(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per contract address: creation time, first incoming transaction time,
+    the wait between them in seconds and the rows received.
+
+    Transactions are reduced to one row per recipient before the join, so a
+    heavily used contract costs one row per task in the shuffle.  Contracts
+    never paid keep NULL times and 0 rows.
+    """
+    created = contracts.where(F.col("address").isNotNull()).groupBy("address").agg(
+        F.min("block_ts").alias("created_ts"))
+    used = (tx.where(F.col("to_address").isNotNull())
+            .groupBy(F.col("to_address").alias("address"))
+            .agg(F.min("block_ts").alias("first_tx_ts"), F.count(F.lit(1)).alias("tx_rows")))
+    joined = created.join(used, "address", "left")
+    return joined.select("address", "created_ts", "first_tx_ts",
+                         (F.col("first_tx_ts") - F.col("created_ts")).alias("wait_seconds"),
+                         F.coalesce("tx_rows", F.lit(0)).alias("tx_rows"))
+
+
 def address_first_last_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_first_last_seen(read_transactions(spark, tables_dir))
 
@@ -193,3 +212,7 @@ def monthly_contract_creations_job(spark: SparkSession, tables_dir: str) -> Data
 
 def contract_creation_tx_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contract_creation_tx_monthly(read_transactions(spark, tables_dir))
+
+
+def contract_first_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contract_first_use(read_transactions(spark, tables_dir), read_contracts(spark, tables_dir))

@@ -78,6 +78,17 @@ def approx_monthly_gas_price_quantiles(tx: DataFrame, accuracy: int = 10000) ->
                       F.col("q")[2].alias("p99"))
 
 
+def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:
+    """Per month, the exact sum and mean of gas × gas_price: the largest fee
+    senders authorised (the export holds the gas allowance, not gas used)."""
+    fee = F.col("gas").cast("decimal(38,0)") * F.col("gas_price").cast("decimal(38,0)")
+    rows = _priced(tx).where(F.col("gas").isNotNull()).withColumn("fee", fee.cast("decimal(38,0)"))
+    return (rows.groupBy("m").agg(F.count(F.lit(1)).alias("tx_count"),
+                                  F.sum("fee").alias("fee_ceiling"),
+                                  exact_mean("fee").alias("avg_fee_ceiling"))
+            .select(month_label("m").alias("month"), "tx_count", "fee_ceiling", "avg_fee_ceiling"))
+
+
 def monthly_avg_gas_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_avg_gas_price(read_transactions(spark, tables_dir))
 
@@ -92,3 +103,7 @@ def gas_price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_monthly_gas_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_monthly_gas_price_quantiles(read_transactions(spark, tables_dir))
+
+
+def monthly_fee_ceiling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_fee_ceiling(read_transactions(spark, tables_dir))
