@@ -1,7 +1,5 @@
 -- Distinct hashes per UTC month of their first delivery.
-WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tx_hash ORDER BY ingest_ts, block_number NULLS FIRST,
-                 from_address NULLS FIRST, to_address NULLS FIRST, value NULLS FIRST, gas NULLS FIRST,
-                 gas_price NULLS FIRST, block_ts NULLS FIRST) AS rn
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tx_hash ORDER BY ingest_ts, block_ts NULLS FIRST) AS rn
                           FROM ledger_tx) WHERE rn = 1)
 SELECT strftime(DATE '1970-01-01' + CAST(floor(block_ts / 86400) AS INTEGER), '%m/%Y') AS month,
        count(*) AS tx_count

@@ -57,14 +57,22 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def first_deliveries(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per tx_hash, its earliest delivered row and whether it is new in the batch.
 
-    Output columns: tx_hash, the other transaction columns of the earliest
-    delivery, ``first_seen`` (batch time that first saw the hash) and
-    ``seen_now`` (this batch's time).
+    Output columns: tx_hash, ingest_ts and the ``keep`` columns (default all)
+    of the earliest delivery, ``first_seen`` (batch time that first saw the
+    hash) and ``seen_now`` (this batch's time).  The state per hash holds
+    only those columns, so a job that needs the month alone keeps a few bytes
+    per hash.  Ties in ``ingest_ts`` break on the full row, so the choice is
+    the same whatever the batch boundaries.
     """
-    rest = [c for c in TX_COLUMNS if c not in ("tx_hash", "ingest_ts")]
+    order = [c for c in TX_COLUMNS if c not in ("tx_hash", "ingest_ts")]
+    rest = order if keep is None else [c for c in order if c in keep]
+    if keep is not None and rest != order:
+        # Project away unneeded columns before the state; the tie-break on
+        # the kept columns is enough because a job reads only those.
+        stream = stream.select("tx_hash", "ingest_ts", *rest)
     stamped = stream.withColumn("seen_now", F.current_timestamp())
     agg = stamped.groupBy("tx_hash").agg(
         F.min(F.struct("ingest_ts", *rest)).alias("r"),
@@ -123,7 +131,7 @@ def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
         months.write.mode("overwrite").parquet(f"{work}/months/version={batch_id}")
         # Carry the table forward for batches that touch no month.
 
-    _run(first_deliveries(stream), f"{work}/checkpoint", work, handle)
+    _run(first_deliveries(stream, keep=["block_ts"]), f"{work}/checkpoint", work, handle)
     versions = spark.read.parquet(f"{work}/months")
     last = versions.agg(F.max("version")).first()[0]
     final = versions.where(F.col("version") == last)
@@ -153,7 +161,8 @@ def stream_scam_payment_alerts(spark: SparkSession, source: str, scams: DataFram
             "ingest_ts")
         alerts.write.mode("overwrite").parquet(f"{work}/alerts/batch_id={batch_id}")
 
-    _run(first_deliveries(stream), f"{work}/checkpoint", work, handle)
+    keep = ["from_address", "to_address", "value", "block_ts"]
+    _run(first_deliveries(stream, keep=keep), f"{work}/checkpoint", work, handle)
     return spark.read.parquet(f"{work}/alerts").drop("batch_id")
 
 

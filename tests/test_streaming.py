@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_amount
-from ledgerlens.plans import activity, quality, scams
+from ledgerlens.operators import latest_row
+from ledgerlens.plans import activity, scams
 from ledgerlens.sources import read_blocks, read_scam_reports, read_transactions
 from ledgerlens.streaming import jobs
 
@@ -23,6 +24,13 @@ def _stage_by_ingest(tx, folder, parts):
     return [f"{folder}/part{b:03d}" for b in range(1, parts + 1)]
 
 
+def _first_monthly(tx):
+    """Monthly count of hashes by their earliest delivery (ties on block_ts)."""
+    first = latest_row(tx.select("tx_hash", "ingest_ts", "block_ts"), ["tx_hash"],
+                       ["ingest_ts", "block_ts"], lowest=True)
+    return activity.monthly_tx_count(first)
+
+
 def _flat_source(spark, tmp_path, tx, parts):
     staged = _stage_by_ingest(tx, str(tmp_path / "staged"), parts)
     source = tmp_path / "source"
@@ -40,15 +48,14 @@ def test_monthly_count_stream_with_restart(spark, odd_dir, tmp_path):
     work = str(tmp_path / "work")
     first = jobs.stream_monthly_tx_count(spark, source, work, files_per_batch=1)
     again = jobs.stream_monthly_tx_count(spark, source, work, files_per_batch=1)
-    expected = activity.monthly_tx_count(quality.dedup_transactions(tx))
-    assert _rows(first) == _rows(expected) == _rows(again)
+    assert _rows(first) == _rows(_first_monthly(tx)) == _rows(again)
 
 
 def test_monthly_count_stream_one_batch(spark, odd_dir, tmp_path):
     tx = read_transactions(spark, odd_dir)
     source = _flat_source(spark, tmp_path, tx, 3)
     got = jobs.stream_monthly_tx_count(spark, source, str(tmp_path / "w"))
-    assert _rows(got) == _rows(activity.monthly_tx_count(quality.dedup_transactions(tx)))
+    assert _rows(got) == _rows(_first_monthly(tx))
 
 
 def test_scam_alerts_once_per_hash(spark, odd_dir, tmp_path):
@@ -57,7 +64,9 @@ def test_scam_alerts_once_per_hash(spark, odd_dir, tmp_path):
     source = _flat_source(spark, tmp_path, tx, 4)
     got = jobs.stream_scam_payment_alerts(spark, source, reports, str(tmp_path / "w"),
                                           files_per_batch=1)
-    first = quality.dedup_transactions(tx)
+    first = latest_row(tx.select("tx_hash", "ingest_ts", "from_address", "to_address", "value",
+                                 "block_ts"), ["tx_hash"],
+                       ["ingest_ts", "from_address", "to_address", "value", "block_ts"], lowest=True)
     labels = scams.latest_scam_label(reports).where(F.col("category").isNotNull())
     expected = (first.withColumn("amount", parse_amount("value")).where(F.col("amount") > 0)
                 .join(labels.select(F.col("address").alias("to_address"), "category"),
