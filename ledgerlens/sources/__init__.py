@@ -5,7 +5,14 @@ from ledgerlens.sources.tables import (
     read_scam_reports, read_export_lines,
 )
 
+from ledgerlens.sources.lines import (
+    read_block_text, read_contract_text, read_scam_text, read_text_lines, read_transaction_text,
+    route_records, union_inputs,
+)
+
 __all__ = [
+    "read_text_lines", "read_transaction_text", "read_contract_text", "read_block_text",
+    "read_scam_text", "route_records", "union_inputs",
     "TABLES", "read_table", "read_transactions", "read_blocks",
     "read_contracts", "read_scam_reports", "read_export_lines",
 ]
