@@ -1,4 +1,4 @@
-"""Run an analysis on Spark and its reference SQL on DuckDB over the same
+"""Run an analysis on Spark and its DuckDB SQL over the same
 tables, and compare the results as multisets of normalised rows."""
 
 from __future__ import annotations
