@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_label, month_start, utc_day
+from ledgerlens.functions import month_label, month_start, utc_day, valid_epoch
+from ledgerlens.operators import with_previous
 from ledgerlens.plans.common import address_roles, with_amount
 from ledgerlens.plans.rankings import contract_flags
 from ledgerlens.sources import read_contracts, read_scam_reports, read_transactions
@@ -170,6 +171,31 @@ def contract_first_use(tx: DataFrame, contracts: DataFrame) -> DataFrame:
                          F.coalesce("tx_rows", F.lit(0)).alias("tx_rows"))
 
 
+def address_activity_sessions(tx: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Per sending address: its sending split into sessions, bursts of rows
+    separated by more than ``gap_seconds`` of silence; bots send in many
+    short regular sessions, people in few.
+
+    Rows are those with a block time inside years 1-9999 (repeated rows
+    each).  The previous send of each row is found per address over ranges
+    of ``gap_seconds`` of time, so a very active address is spread over many
+    tasks instead of one ordered window.
+    """
+    rows = tx.where(valid_epoch("block_ts")).select(F.col("from_address").alias("address"),
+                                                    "block_ts")
+    linked = with_previous(rows, "block_ts", [], width=gap_seconds, by=["address"])
+    gap = F.col("block_ts") - F.col("prev_block_ts")
+    flagged = linked.select("address", "block_ts", gap.alias("gap"))
+    per = flagged.groupBy("address").agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        F.count(F.when(F.col("gap").isNull() | (F.col("gap") > gap_seconds), 1)).alias("sessions"),
+        F.max("gap").alias("max_gap_seconds"),
+        F.min("block_ts").alias("first_ts"), F.max("block_ts").alias("last_ts"))
+    return per.select("address", "tx_count", "sessions",
+                      (F.col("tx_count") / F.col("sessions")).alias("avg_session_rows"),
+                      "max_gap_seconds", "first_ts", "last_ts")
+
+
 def address_first_last_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_first_last_seen(read_transactions(spark, tables_dir))
 
@@ -216,3 +242,7 @@ def contract_creation_tx_monthly_job(spark: SparkSession, tables_dir: str) -> Da
 
 def contract_first_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contract_first_use(read_transactions(spark, tables_dir), read_contracts(spark, tables_dir))
+
+
+def address_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return address_activity_sessions(read_transactions(spark, tables_dir))

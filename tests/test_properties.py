@@ -44,3 +44,18 @@ def test_block_intervals_do_not_depend_on_range_width(spark, odd_dir):
     narrow = sorted(map(tuple, with_previous(heights, "block_number", ["block_ts"],
                                              width=7).collect()), key=repr)
     assert wide == narrow
+
+
+def test_per_key_previous_rows_do_not_depend_on_range_width(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import with_previous
+    rows = (read_transactions(spark, odd_dir).where(F.col("block_ts") < 10 ** 10)
+            .select(F.col("from_address").alias("a"), "block_ts"))
+    out = {}
+    for width in (60, 3600, 10 ** 9):
+        linked = with_previous(rows, "block_ts", [], width=width, by=["a"])
+        out[width] = sorted(map(tuple, linked.groupBy("a").agg(
+            F.sum(F.col("block_ts") - F.col("prev_block_ts")).alias("s"),
+            F.count("prev_block_ts").alias("n")).collect()), key=repr)
+    assert out[60] == out[3600] == out[10 ** 9]
