@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     is filled with a fresh temporary folder; on a cluster it must be set,
     because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
