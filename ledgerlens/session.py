@@ -43,9 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and jobs that must write
-    intermediate tables keep them there.  On a local master an unset setting
-    is filled with a fresh temporary folder; on a cluster it must be set,
-    because a machine-local folder is not visible to other executors.
+    intermediate tables keep them there.  A folder already set on the
+    SparkContext is used when the setting is absent.  On a local master an
+    unset setting is filled with a fresh temporary folder; on a cluster it
+    must be set, because a machine-local folder is not visible to other
+    executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
