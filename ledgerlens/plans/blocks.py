@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_label
+from ledgerlens.functions import month_label, utc_day
 from ledgerlens.operators import (
     contract_blocks, exact_mean, keep_nonzero, one_row_per_key, with_previous,
 )
@@ -155,6 +155,17 @@ def contract_block_monthly_avg_gas_used(blocks: DataFrame, contracts: DataFrame)
     return _contract_block_monthly_mean(blocks, contracts, "gas_used", "avg_gas_used")
 
 
+def daily_block_stats(blocks: DataFrame) -> DataFrame:
+    """Per UTC day over collapsed heights: blocks, distinct miners, exact
+    mean difficulty and gas used (non-NULL values), transactions carried."""
+    rows = (_collapsed(blocks, "miner", "difficulty", "tx_count")
+            .withColumn("day", utc_day("block_ts")).where(F.col("day").isNotNull()))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("blocks"), F.countDistinct("miner").alias("miners"),
+        exact_mean("difficulty").alias("avg_difficulty"), exact_mean("gas_used").alias("avg_gas_used"),
+        F.sum("tx_count").cast("bigint").alias("tx_count"))
+
+
 def one_block_per_height_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_block_per_height(read_blocks(spark, tables_dir))
 
@@ -203,3 +214,7 @@ def contract_block_monthly_avg_difficulty_job(spark: SparkSession, tables_dir: s
 def contract_block_monthly_avg_gas_used_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contract_block_monthly_avg_gas_used(read_blocks(spark, tables_dir),
                                                read_contracts(spark, tables_dir))
+
+
+def daily_block_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_block_stats(read_blocks(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_label
-from ledgerlens.operators import exact_mean
+from ledgerlens.operators import exact_mean, top_k
 from ledgerlens.plans.common import with_month
 from ledgerlens.sources import read_transactions
 
@@ -89,6 +89,17 @@ def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:
             .select(month_label("m").alias("month"), "tx_count", "fee_ceiling", "avg_fee_ceiling"))
 
 
+def top_gas_spenders(tx: DataFrame, k: int = 10) -> DataFrame:
+    """Senders ranked by the exact sum of gas × gas_price they authorised,
+    with their rows; ties by address ascending."""
+    fee = (F.col("gas").cast("decimal(38,0)") * F.col("gas_price").cast("decimal(38,0)")
+           ).cast("decimal(38,0)")
+    per = (tx.where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull())
+           .groupBy(F.col("from_address").alias("address"))
+           .agg(F.sum(fee).alias("fee_ceiling"), F.count(F.lit(1)).alias("tx_count")))
+    return top_k(per, "fee_ceiling", ["address"], k)
+
+
 def monthly_avg_gas_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_avg_gas_price(read_transactions(spark, tables_dir))
 
@@ -107,3 +118,7 @@ def approx_monthly_gas_price_quantiles_job(spark: SparkSession, tables_dir: str)
 
 def monthly_fee_ceiling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_fee_ceiling(read_transactions(spark, tables_dir))
+
+
+def top_gas_spenders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_gas_spenders(read_transactions(spark, tables_dir))
