@@ -102,39 +102,40 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------ monthly count stream
 
-MONTH_DELTA = "month date, delta bigint, batch_id bigint"
+MONTHS = "month date, tx_count bigint, batch_id bigint"
 
 
 def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Maintain monthly counts of distinct hashes, by first delivery's month.
 
-    Each batch writes the count changes of the months it touched to
-    ``work/deltas/batch_id=N`` and then upserts those months into the month
-    table ``work/months/version=N`` (previous version plus the changes; the
-    table has one row per calendar month).  Returns the final month table.
+    The month table (one row per calendar month) lives in two slots,
+    ``work/months/slot=0`` and ``slot=1``.  Batch N reads the slot written
+    by batch N-1, adds the months its new hashes fall in, and overwrites the
+    other slot, stamping rows with N.  A replayed batch rewrites the same
+    slot from the same input, and the folder count stays fixed however long
+    the stream runs.  Returns the month table of the last batch.
     """
     _use_rocksdb(spark)
     stream = read_stream(spark, source, TRANSACTIONS, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         new = _new_in_batch(batch).select(month_start("block_ts").alias("month")).where(
             F.col("month").isNotNull())
         delta = new.groupBy("month").agg(F.count(F.lit(1)).alias("delta"))
-        delta.write.mode("overwrite").parquet(f"{work}/deltas/batch_id={batch_id}")
-        prev = _read_or_empty(batch.sparkSession, f"{work}/months/version={batch_id - 1}",
-                              "month date, tx_count bigint")
-        changes = batch.sparkSession.read.parquet(f"{work}/deltas/batch_id={batch_id}")
-        months = (prev.join(changes, "month", "full")
+        prev = _read_or_empty(session, f"{work}/months/slot={(batch_id - 1) % 2}", MONTHS)
+        prev = prev.where(F.col("batch_id") == batch_id - 1)
+        months = (prev.join(delta, "month", "full")
                   .select("month", (F.coalesce("tx_count", F.lit(0))
-                                    + F.coalesce("delta", F.lit(0))).alias("tx_count")))
-        months.write.mode("overwrite").parquet(f"{work}/months/version={batch_id}")
-        # Carry the table forward for batches that touch no month.
+                                    + F.coalesce("delta", F.lit(0))).alias("tx_count"),
+                          F.lit(batch_id).cast("bigint").alias("batch_id")))
+        months.write.mode("overwrite").parquet(f"{work}/months/slot={batch_id % 2}")
 
     _run(first_deliveries(stream, keep=["block_ts"]), f"{work}/checkpoint", work, handle)
-    versions = spark.read.parquet(f"{work}/months")
-    last = versions.agg(F.max("version")).first()[0]
-    final = versions.where(F.col("version") == last)
+    slots = _read_or_empty(spark, f"{work}/months", MONTHS + ", slot int")
+    last = slots.agg(F.max("batch_id")).first()[0]
+    final = slots.where(F.col("batch_id") == last)
     return final.select(month_label("month").alias("month"), "tx_count")
 
 

@@ -98,3 +98,26 @@ def test_hourly_windows_close(spark, small_dir, tmp_path):
                                              files_per_batch=1)
     rows = out.collect()
     assert rows and all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
+
+
+def test_monthly_count_stream_restart_with_new_files(spark, odd_dir, tmp_path):
+    tx = read_transactions(spark, odd_dir)
+    staged = _stage_by_ingest(tx, str(tmp_path / "staged"), 4)
+    source = tmp_path / "source"
+    os.makedirs(source)
+
+    def deliver(indices):
+        for i in indices:
+            for name in sorted(os.listdir(staged[i])):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(staged[i], name), source / f"{i:04d}-{name}")
+
+    work = str(tmp_path / "work")
+    deliver([0, 1])
+    partial = jobs.stream_monthly_tx_count(spark, str(source), work, files_per_batch=1)
+    deliver([2, 3])
+    final = jobs.stream_monthly_tx_count(spark, str(source), work, files_per_batch=1)
+    assert sum(r.tx_count for r in partial.collect()) < sum(r.tx_count for r in final.collect())
+    assert _rows(final) == _rows(_first_monthly(tx))
+    slots = os.listdir(os.path.join(work, "months"))
+    assert sorted(s for s in slots if s.startswith("slot=")) == ["slot=0", "slot=1"]
