@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import month_label, month_start, parse_amount
 from ledgerlens.plans.quality import TX_COLUMNS
 from ledgerlens.plans.scams import latest_scam_label
-from ledgerlens.session import scratch_dir
+from ledgerlens.session import checkpoint_root, scratch_dir
 from ledgerlens.sources.tables import BLOCKS, TRANSACTIONS, read_scam_reports, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -114,7 +114,8 @@ def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
     by batch N-1, adds the months its new hashes fall in, and overwrites the
     other slot, stamping rows with N.  A replayed batch rewrites the same
     slot from the same input, and the folder count stays fixed however long
-    the stream runs.  Returns the month table of the last batch.
+    the stream runs.  Returns a snapshot of the month table after the last
+    batch.
     """
     _use_rocksdb(spark)
     stream = read_stream(spark, source, TRANSACTIONS, files_per_batch)
@@ -136,7 +137,9 @@ def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
     slots = _read_or_empty(spark, f"{work}/months", MONTHS + ", slot int")
     last = slots.agg(F.max("batch_id")).first()[0]
     final = slots.where(F.col("batch_id") == last)
-    return final.select(month_label("month").alias("month"), "tx_count")
+    # The slots are rewritten by later runs, so hand back a stable snapshot.
+    checkpoint_root(spark)
+    return final.select(month_label("month").alias("month"), "tx_count").checkpoint(eager=True)
 
 
 # -------------------------------------------------------- scam payment alerts
