@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from ledgerlens.catalog import job, jobs
+from ledgerlens.catalog import describe, job, jobs
 from ledgerlens.session import build_session
 
 
@@ -17,7 +17,8 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 0
     if argv[0] == "--list":
-        print("\n".join(jobs()))
+        for name in jobs():
+            print(f"{name:42s} {describe(name)}")
         return 0
     name, tables_dir = argv[0], argv[1]
     spark = build_session()

@@ -24,6 +24,7 @@ def _zero():
 
 
 def address_first_last_seen(tx: DataFrame) -> DataFrame:
+    """First and last block time per address, and rows as sender and recipient."""
     roles = address_roles(tx, "block_ts")
     return roles.groupBy("address").agg(
         F.min("block_ts").alias("first_ts"), F.max("block_ts").alias("last_ts"),
@@ -172,9 +173,11 @@ def contract_first_use(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def address_activity_sessions(tx: DataFrame, gap_seconds: int = 3600) -> DataFrame:
-    """Per sending address: its sending split into sessions, bursts of rows
-    separated by more than ``gap_seconds`` of silence; bots send in many
-    short regular sessions, people in few.
+    """Per sending address, rows split into sessions by idle gaps.
+
+    A session is a burst of sends separated from the next by more than
+    ``gap_seconds`` of silence; bots send in many short regular sessions,
+    people in few.
 
     Rows are those with a block time inside years 1-9999 (repeated rows
     each).  The previous send of each row is found per address over ranges

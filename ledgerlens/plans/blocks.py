@@ -37,6 +37,7 @@ def _collapsed(blocks: DataFrame, *cols: str) -> DataFrame:
 
 
 def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
+    """Monthly count, mean and maximum of gas used over gas limit per height."""
     rows = _collapsed(blocks, "gas_limit").where(F.col("m").isNotNull() & F.col("gas_used").isNotNull()
                                     & (F.col("gas_limit") > 0))
     util = F.col("gas_used").cast("double") / F.col("gas_limit").cast("double")
@@ -48,6 +49,7 @@ def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
 
 
 def monthly_empty_block_share(blocks: DataFrame) -> DataFrame:
+    """Monthly share of heights whose block carried no transactions."""
     rows = _collapsed(blocks, "tx_count").where(F.col("m").isNotNull())
     agg = rows.groupBy("m").agg(F.count(F.lit(1)).alias("blocks"),
                                 F.count(F.when(F.col("tx_count") == 0, 1)).alias("empty_blocks"))
@@ -71,6 +73,7 @@ def miner_monthly_share(blocks: DataFrame) -> DataFrame:
 
 
 def miner_concentration(blocks: DataFrame, top: int = 5) -> DataFrame:
+    """Monthly mining concentration: miners, top-1 and top-5 share, Herfindahl index."""
     shares = miner_monthly_share(blocks)
     return shares.groupBy("month").agg(
         F.count(F.lit(1)).alias("miners"),

@@ -44,6 +44,7 @@ def _monthly_lower_median(tx: DataFrame) -> DataFrame:
 
 
 def monthly_median_gas_price(tx: DataFrame) -> DataFrame:
+    """Exact lower median gas price per UTC month, with the number of prices."""
     return (_monthly_lower_median(tx)
             .select(month_label("m").alias("month"), "n", "median_price"))
 

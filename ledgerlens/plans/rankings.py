@@ -45,6 +45,7 @@ def contract_flags(contracts: DataFrame) -> DataFrame:
 
 
 def address_received_totals(tx: DataFrame) -> DataFrame:
+    """Exact total and count of valid amounts per recipient ('' and NULL distinct)."""
     return received_totals(tx)
 
 
@@ -114,6 +115,7 @@ def fork_recipient_shift(tx: DataFrame, cutoff: int = FORK_CUTOFF) -> DataFrame:
 
 
 def top_senders_by_value(tx: DataFrame, k: int = 10) -> DataFrame:
+    """The k senders with the largest exact totals of valid amounts."""
     per = (with_amount(tx).groupBy(F.col("from_address").alias("address"))
            .agg(F.sum("amount").alias("total_value"), F.count("amount").alias("tx_count"))
            .where(F.col("tx_count") > 0))
@@ -121,6 +123,7 @@ def top_senders_by_value(tx: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_address_pairs_by_value(tx: DataFrame, k: int = 100) -> DataFrame:
+    """The k sender-recipient pairs with the largest exact totals."""
     per = (with_amount(tx.where(F.col("to_address").isNotNull()))
            .groupBy("from_address", "to_address")
            .agg(F.sum("amount").alias("total_value"), F.count("amount").alias("tx_count"))
