@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.common import with_amount
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import cut_lineage
 from ledgerlens.sources import read_blocks, read_scam_reports, read_transactions
 
 FEATURES = ["in_n", "in_senders", "sender_ratio", "in_value", "in_mean", "in_zero_share",
@@ -78,8 +78,7 @@ def scam_address_classifier(tx: DataFrame, scams: DataFrame, min_rows: int = 5)
                      split.alias("split")).drop("reported"))
     # Several passes read the candidates (label rate, scaler, model, scoring):
     # materialise them once in the shared checkpoint folder.
-    checkpoint_root(tx.sparkSession)
-    cands = cands.checkpoint(eager=True)
+    cands = cut_lineage(cands)
     train = cands.where(F.col("split") == "train")
     pos = train.agg(F.avg(F.col("label").cast("double"))).first()[0] or 0.0
     weight = F.when(F.col("label") == 1, 0.5 / max(pos, 1e-9)).otherwise(0.5 / max(1 - pos, 1e-9))
@@ -106,8 +105,7 @@ def address_behaviour_clusters(tx: DataFrame, blocks: DataFrame, k: int = 6,
         F.log1p(F.count(F.lit(1)).cast("double")).alias("mined"))
     feats = (address_features(tx).join(mined, "address", "left")
              .withColumn("mined", F.coalesce("mined", F.lit(0.0))))
-    checkpoint_root(tx.sparkSession)
-    feats = feats.checkpoint(eager=True)
+    feats = cut_lineage(feats)
     cols = FEATURES + ["mined"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import month_label, month_start, parse_amount
 from ledgerlens.plans.quality import TX_COLUMNS
 from ledgerlens.plans.scams import latest_scam_label
-from ledgerlens.session import checkpoint_root, scratch_dir
+from ledgerlens.session import cut_lineage, scratch_dir
 from ledgerlens.sources.tables import BLOCKS, TRANSACTIONS, read_scam_reports, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -138,8 +138,7 @@ def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
     last = slots.agg(F.max("batch_id")).first()[0]
     final = slots.where(F.col("batch_id") == last)
     # The slots are rewritten by later runs, so hand back a stable snapshot.
-    checkpoint_root(spark)
-    return final.select(month_label("month").alias("month"), "tx_count").checkpoint(eager=True)
+    return cut_lineage(final.select(month_label("month").alias("month"), "tx_count"))
 
 
 # -------------------------------------------------------- scam payment alerts
