@@ -1,20 +1,20 @@
 """Gas price series: monthly means, exact lower medians, outliers and
 approximate quantiles.
 
-The exact median never gathers a month's prices into one list: rows are
-first reduced to (month, price, count), then a running count per month
-finds the first price whose cumulative count reaches ceil(n/2).  The
-running count runs over distinct prices of a month, which the sort behind
-the window can spill.
+The exact median never orders a whole month: a first pass counts prices per
+(month, log-scale bucket) and finds the bucket that holds rank ceil(n/2);
+a second pass orders only the distinct prices inside that bucket
+(``ledgerlens.operators.quantiles``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_label
 from ledgerlens.operators import exact_mean, top_k
+from ledgerlens.operators.quantiles import lower_quantile
 from ledgerlens.plans.common import with_month
 from ledgerlens.sources import read_transactions
 
@@ -31,16 +31,7 @@ def monthly_avg_gas_price(tx: DataFrame) -> DataFrame:
 
 def _monthly_lower_median(tx: DataFrame) -> DataFrame:
     """(m, n, median_price) with the lower median of each month's prices."""
-    counts = _priced(tx).groupBy("m", "gas_price").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("m").orderBy("gas_price").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    month = Window.partitionBy("m")
-    ranked = counts.select("m", "gas_price", "c",
-                           F.sum("c").over(running).alias("cum"),
-                           F.sum("c").over(month).alias("n"))
-    target = F.ceil(F.col("n") / 2)
-    hit = ranked.where((F.col("cum") >= target) & (F.col("cum") - F.col("c") < target))
-    return hit.select("m", "n", F.col("gas_price").alias("median_price"))
+    return lower_quantile(_priced(tx), ["m"], "gas_price", 0.5, "median_price")
 
 
 def monthly_median_gas_price(tx: DataFrame) -> DataFrame:
