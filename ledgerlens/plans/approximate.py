@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +10,36 @@ from ledgerlens.functions import month_label, month_start
 from ledgerlens.sources import read_transactions
 
 
+def _partition_candidates(share: float):
+    """Per partition: recipients holding at least ``share`` of its rows."""
+    def run(batches):
+        counts, rows = None, 0
+        for pdf in batches:
+            rows += len(pdf)
+            vc = pdf["to_address"].value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is not None and rows:
+            keep = counts[counts >= share * rows]
+            yield pd.DataFrame({"address": keep.index.astype(str)})
+    return run
+
+
 def approx_heavy_recipients(tx: DataFrame, share: float = 0.01) -> DataFrame:
-    """Recipients receiving at least ``share`` of all rows.
+    """Recipients receiving at least ``share`` of all rows, with exact counts.
 
-    Counts are aggregated per recipient (partial counts per task, so a hot
-    recipient is one row per task on the wire) and compared with the total
-    row count, a scalar subquery evaluated once.  The counts are exact,
-    which is within any approximation bound.
+    A recipient with ``share`` of all rows holds at least ``share`` of the
+    rows of some partition, so each partition proposes its own heavy
+    recipients from a local count (no shuffle); at most 1/share candidates
+    per partition, a bounded table that is broadcast.  Only candidate rows
+    are then counted exactly and compared with the total row count (a scalar
+    subquery), so the full table is never shuffled by recipient.
     """
     total = tx.select(F.count(F.lit(1))).scalar()
-    per = (tx.where(F.col("to_address").isNotNull())
-           .groupBy(F.col("to_address").alias("address"))
+    candidates = (tx.select("to_address")
+                  .mapInPandas(_partition_candidates(share), "address string")
+                  .distinct())
+    hits = tx.join(F.broadcast(candidates), tx["to_address"] == candidates["address"], "left_semi")
+    per = (hits.groupBy(F.col("to_address").alias("address"))
            .agg(F.count(F.lit(1)).alias("est_count")))
     return per.where(F.col("est_count") >= total * share)
 

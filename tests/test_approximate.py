@@ -38,14 +38,17 @@ def test_approx_quantiles_rank_error(spark, small_dir):
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_heavy_recipients_bounds(spark, small_dir):
-    tx = read_transactions(spark, small_dir)
+def test_heavy_recipients_bounds(spark, data_root):
+    tx = read_transactions(spark, os.path.join(data_root, "sf0.01"))
     n = tx.count()
     counts = {r.to_address: r["count"] for r in tx.groupBy("to_address").count().collect()
               if r.to_address is not None}
-    got = {r.address: r.est_count for r in approximate.approx_heavy_recipients(tx).collect()}
-    assert {a for a, c in counts.items() if c >= 0.01 * n} <= set(got)
-    assert all(counts[a] >= 0.005 * n and abs(c - counts[a]) <= 0.001 * n for a, c in got.items())
+    for layout in (tx, tx.repartition(7), tx.repartition(3, "to_address")):
+        got = {r.address: r.est_count
+               for r in approximate.approx_heavy_recipients(layout).collect()}
+        assert {a for a, c in counts.items() if c >= 0.01 * n} <= set(got)
+        assert all(counts[a] >= 0.005 * n and abs(c - counts[a]) <= 0.001 * n
+                   for a, c in got.items())
 
 
 def test_sample_is_reproducible_and_layout_free(spark, data_root):
