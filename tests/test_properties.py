@@ -59,3 +59,40 @@ def test_per_key_previous_rows_do_not_depend_on_range_width(spark, odd_dir):
             F.sum(F.col("block_ts") - F.col("prev_block_ts")).alias("s"),
             F.count("prev_block_ts").alias("n")).collect()), key=repr)
     assert out[60] == out[3600] == out[10 ** 9]
+
+
+def test_each_contract_once_equals_listings_when_unique_and_nonzero(spark, small_dir):
+    from pyspark.sql import functions as F
+    tx = read_transactions(spark, small_dir)
+    contracts = read_contracts(spark, small_dir).dropDuplicates(["address"])
+    nonzero = rankings.received_totals(tx).where(F.col("total_value") != 0).select("address")
+    contracts = contracts.join(nonzero, "address", "left_semi")
+    assert (rankings.top_contracts_by_value(tx, contracts).collect()
+            == rankings.top_contract_listings_by_value(tx, contracts).collect())
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_session_time_zone_does_not_matter(spark, odd_dir, name):
+    base = sorted(map(repr, CASES[name](_tables(spark, odd_dir)).collect()))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        other = sorted(map(repr, CASES[name](_tables(spark, odd_dir)).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert base == other
+
+
+def test_empty_export_files(spark, tmp_path):
+    from ledgerlens.sources import read_transaction_text
+    path = tmp_path / "empty.csv"
+    path.write_text("")
+    tx = read_transaction_text(spark, str(path))
+    assert tx.count() == 0
+    assert activity.monthly_tx_count(tx).count() == 0
+
+
+def test_small_label_table_is_broadcast(spark, small_dir):
+    df = scams.top_scam_categories_by_value(read_transactions(spark, small_dir),
+                                            read_scam_reports(spark, small_dir))
+    assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
