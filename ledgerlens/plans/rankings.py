@@ -20,7 +20,9 @@ from ledgerlens.operators import (
     keep_positive, nonzero_totals, top_k, top_k_per_group,
 )
 from ledgerlens.plans.common import with_amount, with_month
+from ledgerlens.session import scratch_dir
 from ledgerlens.sources import read_blocks, read_contracts, read_transactions
+from ledgerlens.sources.sinks import write_and_read_ranked
 
 
 def received_totals(tx: DataFrame) -> DataFrame:
@@ -146,13 +148,19 @@ def address_received_totals_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def top_contracts_by_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_contracts_by_value(read_transactions(spark, tables_dir),
-                                  read_contracts(spark, tables_dir))
+    """Write the ranked report lines and return them parsed back, in rank order."""
+    top = top_contracts_by_value(read_transactions(spark, tables_dir),
+                                 read_contracts(spark, tables_dir))
+    return write_and_read_ranked(top, "address", "total_value",
+                                 scratch_dir(spark, "top_contracts_by_value"))
 
 
 def top_contract_listings_by_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_contract_listings_by_value(read_transactions(spark, tables_dir),
-                                          read_contracts(spark, tables_dir))
+    """Write ``address, total`` lines in rank order and return them parsed back."""
+    top = top_contract_listings_by_value(read_transactions(spark, tables_dir),
+                                         read_contracts(spark, tables_dir))
+    return write_and_read_ranked(top, "address", "total_value",
+                                 scratch_dir(spark, "top_contract_listings"))
 
 
 def contract_received_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +174,9 @@ def top_contracts_by_tx_count_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def top_miners_by_block_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_miners_by_block_size(read_blocks(spark, tables_dir))
+    """Write the ranked report lines and return them parsed back, in rank order."""
+    top = top_miners_by_block_size(read_blocks(spark, tables_dir))
+    return write_and_read_ranked(top, "miner", "total_size", scratch_dir(spark, "top_miners"))
 
 
 def post_fork_top_recipients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
