@@ -64,8 +64,10 @@ def first_deliveries(stream: DataFrame, keep: list[str] | None = None) -> DataFr
     of the earliest delivery, ``first_seen`` (batch time that first saw the
     hash) and ``seen_now`` (this batch's time).  The state per hash holds
     only those columns, so a job that needs the month alone keeps a few bytes
-    per hash.  Ties in ``ingest_ts`` break on the full row, so the choice is
-    the same whatever the batch boundaries.
+    per hash.  Ties in ``ingest_ts`` break on the kept columns, so the choice
+    is the same whatever the batch boundaries.  Micro-batch timestamps are
+    taken when each batch is planned, after the previous one committed, so
+    they increase from batch to batch.
     """
     order = [c for c in TX_COLUMNS if c not in ("tx_hash", "ingest_ts")]
     rest = order if keep is None else [c for c in order if c in keep]
@@ -85,8 +87,10 @@ def _new_in_batch(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("first_seen") == F.col("seen_now"))
 
 
-def _run(query_builder, checkpoint: str, output: str,
+def _run(query_builder: DataFrame, checkpoint: str,
          handle: Callable[[DataFrame, int], None]) -> None:
+    """Run an update-mode stream through ``handle`` until it has caught up
+    with its source (``availableNow``); a scheduler reruns it for new files."""
     query = (query_builder.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
@@ -133,7 +137,7 @@ def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
                           F.lit(batch_id).cast("bigint").alias("batch_id")))
         months.write.mode("overwrite").parquet(f"{work}/months/slot={batch_id % 2}")
 
-    _run(first_deliveries(stream, keep=["block_ts"]), f"{work}/checkpoint", work, handle)
+    _run(first_deliveries(stream, keep=["block_ts"]), f"{work}/checkpoint", handle)
     slots = _read_or_empty(spark, f"{work}/months", MONTHS + ", slot int")
     last = slots.agg(F.max("batch_id")).first()[0]
     final = slots.where(F.col("batch_id") == last)
@@ -165,7 +169,7 @@ def stream_scam_payment_alerts(spark: SparkSession, source: str, scams: DataFram
         alerts.write.mode("overwrite").parquet(f"{work}/alerts/batch_id={batch_id}")
 
     keep = ["from_address", "to_address", "value", "block_ts"]
-    _run(first_deliveries(stream, keep=keep), f"{work}/checkpoint", work, handle)
+    _run(first_deliveries(stream, keep=keep), f"{work}/checkpoint", handle)
     return spark.read.parquet(f"{work}/alerts").drop("batch_id")
 
 
