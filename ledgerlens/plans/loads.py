@@ -66,6 +66,22 @@ def partition_transactions_by_month(tx: DataFrame, path: str) -> DataFrame:
                                      .alias("null_amount_rows"))
 
 
+def read_transactions_by_month(spark: SparkSession, path: str, first: str | None = None,
+                                last: str | None = None) -> DataFrame:
+    """Read a month-partitioned transaction table, optionally only the
+    ``yyyy-MM`` months from ``first`` to ``last``.
+
+    The bounds filter the partition column, so Spark lists and reads only
+    the matching month folders.
+    """
+    df = spark.read.parquet(path)
+    if first is not None:
+        df = df.where(F.col("month") >= first)
+    if last is not None:
+        df = df.where(F.col("month") <= last)
+    return df
+
+
 # ------------------------------------------------- incremental transactions
 
 def ingest_batches(tx: DataFrame, period: str = "year") -> list[str]:

@@ -97,3 +97,15 @@ def test_run_all_analyses(spark, small_dir, tmp_path):
         read_transactions(spark, small_dir)).count()
     rerun = dict(tuple(r) for r in loads.run_all_analyses(spark, small_dir, out).collect())
     assert rerun == counts
+
+
+def test_month_partitions_are_pruned(spark, small_dir, tmp_path):
+    tx = read_transactions(spark, small_dir)
+    path = str(tmp_path / "by_month")
+    loads.partition_transactions_by_month(tx, path).collect()
+    some = loads.read_transactions_by_month(spark, path, "2017-01", "2017-12")
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    counted = dict(tuple(r) for r in activity.monthly_tx_count(some).collect())
+    full = dict(tuple(r) for r in activity.monthly_tx_count(tx).collect())
+    assert counted == {m: c for m, c in full.items() if m.endswith("/2017")}
