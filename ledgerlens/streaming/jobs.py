@@ -156,8 +156,10 @@ def stream_scam_payment_alerts(spark: SparkSession, source: str, scams: DataFram
     ``work/alerts/batch_id=N``; a replay rewrites that folder.
     """
     _use_rocksdb(spark)
-    labels = (latest_scam_label(scams).where(F.col("category").isNotNull())
-              .select(F.col("address").alias("to_address"), "category"))
+    # Resolved once and materialised, so micro-batches reuse it instead of
+    # re-reading and re-aggregating the scam list.
+    labels = cut_lineage(latest_scam_label(scams).where(F.col("category").isNotNull())
+                         .select(F.col("address").alias("to_address"), "category"))
     stream = read_stream(spark, source, TRANSACTIONS, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
