@@ -109,3 +109,23 @@ def test_month_partitions_are_pruned(spark, small_dir, tmp_path):
     counted = dict(tuple(r) for r in activity.monthly_tx_count(some).collect())
     full = dict(tuple(r) for r in activity.monthly_tx_count(tx).collect())
     assert counted == {m: c for m, c in full.items() if m.endswith("/2017")}
+
+
+def test_contracts_upsert_follows_file_order(spark, tmp_path):
+    schema = ("address string, is_erc20 boolean, is_erc721 boolean, block_number string, "
+              "block_ts long")
+    export = tmp_path / "export"
+    # Made-up export in three files; later files update earlier rows.
+    batches = [
+        [("0xa", False, False, "7", 100), ("0xb", False, False, None, None)],
+        [("0xb", True, None, "9", None), ("0xc", False, False, "3", 50)],
+        [("0xa", None, True, None, 101), ("0xc", None, None, None, None)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(export / f"part{i}"))
+    files = sorted(str(p) for p in export.rglob("*.parquet"))
+    contracts = spark.read.schema(schema).parquet(*files)
+    for n in (1, 2, 3, 6):
+        out = loads.contracts_upsert(contracts, str(tmp_path / f"dim{n}"), batches=n)
+        assert _rows(out) == [("0xa", False, True, "7", 101), ("0xb", True, False, "9", None),
+                              ("0xc", False, False, "3", 50)]
