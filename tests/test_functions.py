@@ -49,3 +49,27 @@ def test_split_fields_keeps_empty_fields(spark):
     df = spark.createDataFrame([("a,,b,",), ("",), ('"1,5",x',)], "line string")
     got = [r[0] for r in df.select(F.size(split_fields("line"))).collect()]
     assert got == [4, 1, 3]
+
+
+def _python_amount(text):
+    """The amount rule in plain Python: ASCII digits, optional sign, optional
+    surrounding whitespace; more than 38 significant digits is invalid."""
+    if text is None:
+        return None
+    body = text.strip(" \t\n\r\f\v")
+    digits = body[1:] if body[:1] in "+-" else body
+    if not digits or not all("0" <= ch <= "9" for ch in digits):
+        return None
+    value = int(body)
+    return Decimal(value) if abs(value) < 10 ** 38 else None
+
+
+def test_parse_amount_matches_python_rule_on_random_text(spark):
+    import random
+    rng = random.Random(3)
+    alphabet = "0123456789+- \t\r\n.ex,"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    texts += [str(rng.randint(-10 ** 40, 10 ** 40)) for _ in range(500)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(parse_amount("v")).collect()]
+    assert got == [_python_amount(t) for t in texts]
