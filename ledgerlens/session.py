@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,3 +85,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int):
+    """Plan shuffles with ``partitions`` partitions inside the block, then
+    restore the session's setting.  Iterative jobs size their width from the
+    data so that small graphs do not run hundreds of empty tasks per round
+    and large ones keep partitions of a bounded size."""
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
