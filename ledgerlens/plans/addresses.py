@@ -199,6 +199,25 @@ def address_activity_sessions(tx: DataFrame, gap_seconds: int = 3600) -> DataFra
                       "max_gap_seconds", "first_ts", "last_ts")
 
 
+def dormant_reactivations(tx: DataFrame, idle_days: int = 365) -> DataFrame:
+    """Per UTC month, sends by addresses that had been silent for more than
+    ``idle_days``: how many such reactivations and how many addresses.
+
+    An address's previous send is found per address over time ranges (see
+    ``with_previous``), so long-lived busy senders are spread over many
+    tasks.  Only sends with a block time inside years 1-9999 count.
+    """
+    gap = idle_days * 86400
+    rows = tx.where(valid_epoch("block_ts")).select(F.col("from_address").alias("address"),
+                                                    "block_ts")
+    linked = with_previous(rows, "block_ts", [], width=gap, by=["address"])
+    woken = linked.where((F.col("block_ts") - F.col("prev_block_ts")) > gap)
+    return (woken.groupBy(month_start("block_ts").alias("m"))
+            .agg(F.count(F.lit(1)).alias("reactivations"),
+                 F.countDistinct("address").alias("addresses"))
+            .select(month_label("m").alias("month"), "reactivations", "addresses"))
+
+
 def address_first_last_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_first_last_seen(read_transactions(spark, tables_dir))
 
@@ -249,3 +268,7 @@ def contract_first_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_activity_sessions(read_transactions(spark, tables_dir))
+
+
+def dormant_reactivations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dormant_reactivations(read_transactions(spark, tables_dir))
