@@ -129,3 +129,25 @@ def test_contracts_upsert_follows_file_order(spark, tmp_path):
         out = loads.contracts_upsert(contracts, str(tmp_path / f"dim{n}"), batches=n)
         assert _rows(out) == [("0xa", False, True, "7", 101), ("0xb", True, False, "9", None),
                               ("0xc", False, False, "3", 50)]
+
+
+def test_run_all_fails_when_an_analysis_fails(spark, small_dir, tmp_path, monkeypatch):
+    import pytest
+
+    def broken(_tables):
+        raise RuntimeError("analysis failed")
+
+    monkeypatch.setitem(loads.ANALYSES, "broken", broken)
+    with pytest.raises(RuntimeError, match="analysis failed"):
+        loads.run_all_analyses(spark, small_dir, str(tmp_path / "out"))
+
+
+def test_ingest_job_quarantines_with_file_and_line(spark, odd_dir):
+    from ledgerlens.plans import ingest
+    typed = ingest.ingest_transaction_lines_job(spark, odd_dir)
+    folder = typed.inputFiles()[0].rsplit("/typed/", 1)[0]
+    quarantine = spark.read.parquet(folder + "/quarantine")
+    assert quarantine.columns == ["line_id", "file_name", "line_no", "n_fields", "line"]
+    rows = quarantine.collect()
+    assert rows and all(r.n_fields != 7 and r.file_name.startswith("transactions/")
+                        and r.line_no >= 1 for r in rows)
