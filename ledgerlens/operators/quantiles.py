@@ -51,3 +51,36 @@ def lower_quantile(df: DataFrame, group: Sequence[str], value: str, q: float = 0
     walked = fine.select(*group, value, "n", "_k", "_c", F.sum("_c").over(within).alias("_cum"))
     hit = walked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
     return hit.select(*group, "n", F.col(value).alias(name))
+
+
+def gini(df: DataFrame, group: Sequence[str], value: str, name: str = "gini") -> DataFrame:
+    """Per group: ``n`` (non-NULL values) and the Gini coefficient of
+    ``value`` (values are expected non-negative).
+
+    With values sorted ascending, G = 2 * sum(i * x_i) / (n * sum(x)) - (n + 1) / n.
+    A value v repeated c times after C smaller values contributes
+    v * (c * C + c * (c + 1) / 2) to sum(i * x_i), and C is the number of
+    values in lower log-scale buckets plus the smaller values inside v's own
+    bucket.  Only the distinct values of one (group, bucket) are ordered
+    together, never a whole group.
+    """
+    group = list(group)
+    rows = df.where(F.col(value).isNotNull()).select(*group, value, value_bucket(value).alias("_b"))
+    distinct = rows.groupBy(*group, "_b", value).agg(F.count(F.lit(1)).alias("_c"))
+    in_bucket = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = distinct.withColumn("_below", F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
+    per_bucket = ranked.groupBy(*group, "_b").agg(F.sum("_c").alias("_bc"))
+    lower = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group, "_b", F.coalesce(F.sum("_bc").over(lower), F.lit(0))
+                                .alias("_off"))
+    joined = ranked.join(offsets, group + ["_b"])
+    c = F.col("_c").cast("double")
+    before = (F.col("_off") + F.col("_below")).cast("double")
+    x = F.col(value).cast("double")
+    weighted = x * (c * before + c * (c + 1) / 2)
+    sums = joined.groupBy(*group).agg(F.sum("_c").alias("n"), F.sum(weighted).alias("_ix"),
+                                      F.sum(x * c).alias("_sx"))
+    n = F.col("n").cast("double")
+    g = F.when(F.col("_sx") > 0, 2 * F.col("_ix") / (n * F.col("_sx")) - (n + 1) / n)
+    return sums.select(*group, "n", g.alias(name))

@@ -19,6 +19,7 @@ from ledgerlens.operators import (
     before_cutoff, contract_transactions, exact_sum, from_cutoff, join_contract_totals,
     keep_positive, nonzero_totals, top_k, top_k_per_group,
 )
+from ledgerlens.operators.quantiles import gini
 from ledgerlens.plans.common import with_amount, with_month
 from ledgerlens.session import scratch_dir
 from ledgerlens.sources import read_blocks, read_contracts, read_transactions
@@ -143,6 +144,22 @@ def monthly_top_recipients(tx: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(month_label("m").alias("month"), "rank", "address", "total_value")
 
 
+def monthly_value_gini(tx: DataFrame) -> DataFrame:
+    """Per UTC month, the Gini coefficient of exact positive totals received
+    per recipient address: 0 when all receive the same, near 1 when one
+    address takes almost everything.
+
+    Totals are aggregated per (month, recipient) first; the coefficient
+    ranks them by log-scale value buckets (``ledgerlens.operators.quantiles``),
+    so no month is ordered as a whole.
+    """
+    rows = with_month(with_amount(tx)).where(F.col("m").isNotNull())
+    per = (rows.groupBy("m", "to_address").agg(F.sum("amount").alias("total"))
+           .where(F.col("total") > 0))
+    out = gini(per, ["m"], "total", "gini")
+    return out.select(month_label("m").alias("month"), F.col("n").alias("recipients"), "gini")
+
+
 def address_received_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_received_totals(read_transactions(spark, tables_dir))
 
@@ -201,3 +218,7 @@ def top_address_pairs_by_value_job(spark: SparkSession, tables_dir: str) -> Data
 
 def monthly_top_recipients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_top_recipients(read_transactions(spark, tables_dir))
+
+
+def monthly_value_gini_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_value_gini(read_transactions(spark, tables_dir))

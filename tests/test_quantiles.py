@@ -33,3 +33,22 @@ def test_lower_quantile_matches_sorting(spark, q):
         if values:
             expected[g] = (len(values), values[math.ceil(q * len(values)) - 1])
     assert got == expected
+
+
+def test_gini_matches_plain_python(spark):
+    from ledgerlens.operators.quantiles import gini
+    rng = random.Random(19)
+    rows = []
+    for g in range(5):
+        size = rng.choice([1, 3, 50, 1500])
+        for _ in range(size):
+            v = rng.choice([5, 5, 5, rng.randint(1, 10 ** 6), rng.randint(1, 10 ** 18), 0])
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r.g: (r.n, r.gini) for r in gini(df, ["g"], "v").collect()}
+    for g in {g for g, _ in rows}:
+        xs = sorted(float(v) for h, v in rows if h == g)
+        n, total = len(xs), sum(xs)
+        expected = 2 * sum((i + 1) * x for i, x in enumerate(xs)) / (n * total) - (n + 1) / n
+        assert got[g][0] == n
+        assert got[g][1] == pytest.approx(expected, rel=1e-9, abs=1e-12)
