@@ -24,6 +24,12 @@ FEATURES = ["in_n", "in_senders", "sender_ratio", "in_value", "in_mean", "in_zer
             "out_n", "out_recipients", "out_value", "has_out", "span_days", "in_gas_price"]
 
 
+def _signed_log(c):
+    """sign(x) * log(1 + |x|): finite for every value, including the
+    negative amounts the export may hold."""
+    return F.signum(c) * F.log1p(F.abs(c))
+
+
 def address_features(tx: DataFrame) -> DataFrame:
     """Per-address behaviour: incoming and outgoing counts, amounts,
     counterparties, timing and prices, log-scaled where heavy-tailed."""
@@ -51,12 +57,12 @@ def address_features(tx: DataFrame) -> DataFrame:
         F.log1p(n_in).alias("in_n"),
         F.log1p(F.coalesce(F.col("senders").cast("double"), z)).alias("in_senders"),
         F.when(n_in > 0, F.col("senders") / n_in).otherwise(z).alias("sender_ratio"),
-        F.log1p(F.coalesce(F.col("v_in"), z) / 1e18).alias("in_value"),
-        F.when(n_in > 0, F.log1p(F.col("v_in") / n_in / 1e18)).otherwise(z).alias("in_mean"),
+        _signed_log(F.coalesce(F.col("v_in"), z) / 1e18).alias("in_value"),
+        F.when(n_in > 0, _signed_log(F.col("v_in") / n_in / 1e18)).otherwise(z).alias("in_mean"),
         F.coalesce("zero_share", z).alias("in_zero_share"),
         F.log1p(F.coalesce(F.col("n_out").cast("double"), z)).alias("out_n"),
         F.log1p(F.coalesce(F.col("recipients").cast("double"), z)).alias("out_recipients"),
-        F.log1p(F.coalesce(F.col("v_out"), z) / 1e18).alias("out_value"),
+        _signed_log(F.coalesce(F.col("v_out"), z) / 1e18).alias("out_value"),
         F.when(F.col("n_out") > 0, 1.0).otherwise(z).alias("has_out"),
         F.log1p(F.greatest(F.coalesce(span, z), z)).alias("span_days"),
         F.log1p(F.coalesce(F.col("gp_in"), z) / 1e9).alias("in_gas_price"),

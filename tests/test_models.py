@@ -1,6 +1,7 @@
 """Learned views: the scam score separates reported addresses on held-out
 candidates; clusters cover every address."""
 
+import math
 import os
 
 import pandas as pd
@@ -33,3 +34,14 @@ def test_clusters(spark, small_dir):
     rows = out.select("address", "cluster").collect()
     assert len(rows) == len({r.address for r in rows})
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_features_are_finite_for_negative_amounts(spark):
+    # Made-up rows with negative and invalid amounts.
+    rows = [(f"t{i}", 1, f"0xs{i % 3}", "0xr", v, 21000, 5, 1500000000 + i, None)
+            for i, v in enumerate(["-5000000000000000000000", "-1", "abc", "7", None])]
+    tx = spark.createDataFrame(rows, "tx_hash string, block_number long, from_address string, "
+                               "to_address string, value string, gas long, gas_price long, "
+                               "block_ts long, ingest_ts timestamp")
+    feats = models.address_features(tx).select(*models.FEATURES).collect()
+    assert feats and all(v is not None and math.isfinite(v) for r in feats for v in r)
