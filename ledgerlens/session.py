@@ -25,6 +25,31 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for large clusters, to pass as ``build_session(conf=...)``.
+
+    - Shuffles start at three partitions per core and adaptive execution
+      coalesces them towards 256 MB, so a 100 TB aggregate neither spills
+      giant partitions nor schedules millions of empty tasks.
+    - Skewed join partitions above 512 MB (and 5x the median) are split.
+    - Tables under 64 MB after filtering are broadcast by Spark's own size
+      check.
+    - Scans read 256 MB splits.
+    - Streaming state goes to RocksDB, which keeps large per-key state off
+      the heap.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(3 * total_cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the defaults above; explicit conf wins."""

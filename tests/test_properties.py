@@ -96,3 +96,20 @@ def test_small_label_table_is_broadcast(spark, small_dir):
     df = scams.top_scam_categories_by_value(read_transactions(spark, small_dir),
                                             read_scam_reports(spark, small_dir))
     assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cluster_settings_apply(spark, odd_dir):
+    from ledgerlens.session import cluster_conf
+    conf = cluster_conf(4)
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        got = sorted(map(repr, CASES["monthly_avg_value"](_tables(spark, odd_dir)).collect()))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == sorted(map(repr, CASES["monthly_avg_value"](_tables(spark, odd_dir)).collect()))
