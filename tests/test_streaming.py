@@ -121,3 +121,25 @@ def test_monthly_count_stream_restart_with_new_files(spark, odd_dir, tmp_path):
     assert _rows(final) == _rows(_first_monthly(tx))
     slots = os.listdir(os.path.join(work, "months"))
     assert sorted(s for s in slots if s.startswith("slot=")) == ["slot=0", "slot=1"]
+
+
+def test_hourly_windows_written_once_across_restarts(spark, small_dir, tmp_path):
+    tx = read_transactions(spark, small_dir)
+    staged = _stage_by_ingest(tx, str(tmp_path / "staged"), 4)
+    source = tmp_path / "source"
+    os.makedirs(source)
+
+    def deliver(indices):
+        for i in indices:
+            for name in sorted(os.listdir(staged[i])):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(staged[i], name), source / f"{i:04d}-{name}")
+
+    work = str(tmp_path / "work")
+    deliver([0, 1])
+    first = jobs.stream_hourly_recipient_value(spark, str(source), work, files_per_batch=1).count()
+    deliver([2, 3])
+    out = jobs.stream_hourly_recipient_value(spark, str(source), work, files_per_batch=1)
+    keys = out.select("window_start", "to_address")
+    assert out.count() >= first
+    assert keys.count() == keys.distinct().count()
