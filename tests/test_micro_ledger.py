@@ -117,3 +117,30 @@ def test_duplicate_contracts_change_nothing(t, spark):
 def test_quarantine_reasons(t):
     got = {r.tx_hash: r.reason for r in quality.transaction_quarantine(t["tx"]).collect()}
     assert got == {"h08": "value_text", "h09": "ts_null", "h11": "ts_range"}
+
+
+def test_miner_payout_flows(spark):
+    from ledgerlens.plans import network
+    # Made-up ledger where miners move funds on.
+    rows = [("t1", 1, "m1", "0xa", "10"), ("t2", 1, "m1", "0xa", "5"), ("t3", 1, "m1", "", "1"),
+            ("t4", 1, "m1", None, "2"), ("t5", 1, "m2", "0xb", "bad"), ("t6", 1, "x", "0xa", "9"),
+            ("t7", 1, "M1", "0xa", "4")]
+    tx = spark.createDataFrame([r + (21000, 1, 1500000000, None) for r in rows], ledger.TRANSACTIONS)
+    blocks_df = spark.createDataFrame([(1, "h1", "m1", 1, 1, 1, 1, 1500000000, 1),
+                                       (2, "h2", "m2", 1, 1, 1, 1, 1500000000, 1)], ledger.BLOCKS)
+    got = set(as_list(network.miner_payout_flows(tx, blocks_df)))
+    assert got == {("m1", "0xa", 2, Decimal(15)), ("m1", "", 1, Decimal(1)),
+                   ("m1", None, 1, Decimal(2))}
+
+
+def test_contract_block_gas_from_mixed_lines(spark):
+    from ledgerlens.plans import ingest
+    # Made-up mixed export: contract lines (5 fields) name blocks by their 4th
+    # field; block lines (9 fields) are keyed by their 1st field.
+    lines = ["0xc1,True,False,1,0", "0xc2,False,False,3,0", "0xc3,False,False,05,0",
+             "1,h,m,0,0,0,100,1506816000,0", "1,h2,m,0,0,0,50,1506816001,0",
+             "3,h,m,0,0,0,0,1506900000,0", "5,h,m,0,0,0,70,1506900000,0",
+             "7,a,b,c,d,e,f,g,h"]
+    df = spark.createDataFrame([(i, "mixed/f.csv", i + 1, s) for i, s in enumerate(lines)],
+                               "line_id long, file_name string, line_no long, line string")
+    assert as_list(ingest.contract_block_avg_gas_used_from_lines(df)) == [("10/2017", 50.0)]
