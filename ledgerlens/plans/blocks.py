@@ -41,8 +41,12 @@ def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
     rows = _collapsed(blocks, "gas_limit").where(F.col("m").isNotNull() & F.col("gas_used").isNotNull()
                                     & (F.col("gas_limit") > 0))
     util = F.col("gas_used").cast("double") / F.col("gas_limit").cast("double")
+    # The mean sums ratios as decimals (30 places) so the result does not
+    # depend on the order in which partitions are combined.
+    exact = util.cast("decimal(38,30)")
     return (rows.groupBy("m").agg(F.count(F.lit(1)).alias("blocks"),
-                                  F.avg(util).alias("avg_utilization"),
+                                  (F.sum(exact).cast("double") / F.count(F.lit(1)))
+                                  .alias("avg_utilization"),
                                   F.max(util).alias("max_utilization"))
             .select(month_label("m").alias("month"), "blocks", "avg_utilization",
                     "max_utilization"))
@@ -73,13 +77,22 @@ def miner_monthly_share(blocks: DataFrame) -> DataFrame:
 
 
 def miner_concentration(blocks: DataFrame, top: int = 5) -> DataFrame:
-    """Monthly mining concentration: miners, top-1 and top-5 share, Herfindahl index."""
+    """Monthly mining concentration: miners, top-1 and top-5 share, Herfindahl index.
+
+    Shares come from integer block counts (sum of squares over the squared
+    total), so no floating-point sum depends on partition order.
+    """
     shares = miner_monthly_share(blocks)
-    return shares.groupBy("month").agg(
-        F.count(F.lit(1)).alias("miners"),
-        F.max("share").alias("top1_share"),
-        F.sum(F.when(F.col("rank") <= top, F.col("share")).otherwise(0.0)).alias("top5_share"),
-        F.sum(F.col("share") * F.col("share")).alias("hhi"))
+    b = F.col("blocks").cast("decimal(38,0)")
+    agg = shares.groupBy("month").agg(
+        F.count(F.lit(1)).alias("miners"), F.sum("blocks").alias("_total"),
+        F.max("blocks").alias("_top1"),
+        F.sum(F.when(F.col("rank") <= top, F.col("blocks")).otherwise(0)).alias("_top"),
+        F.sum(b * b).alias("_squares"))
+    total = F.col("_total").cast("double")
+    return agg.select("month", "miners", (F.col("_top1") / total).alias("top1_share"),
+                      (F.col("_top") / total).alias("top5_share"),
+                      (F.col("_squares").cast("double") / (total * total)).alias("hhi"))
 
 
 def block_interval_stats(blocks: DataFrame) -> DataFrame:

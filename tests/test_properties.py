@@ -13,6 +13,10 @@ CASES = {
     "block_interval_stats": lambda t: blocks.block_interval_stats(t["blocks"]),
     "top_scam_categories_by_value":
         lambda t: scams.top_scam_categories_by_value(t["tx"], t["scams"]),
+    "monthly_block_gas_utilization": lambda t: blocks.monthly_block_gas_utilization(t["blocks"]),
+    "miner_concentration": lambda t: blocks.miner_concentration(t["blocks"]),
+    "scam_report_lag": lambda t: scams.scam_report_lag(t["tx"], t["scams"]),
+    "daily_tx_stats": lambda t: activity.daily_tx_stats(t["tx"]),
 }
 
 
