@@ -1,6 +1,6 @@
 """Table loads: month-partitioned transactions, restartable incremental
 loads, the contract dimension upsert, text reports and the one-shot run of
-the sixteen original analyses.
+the sixteen core ledger analyses.
 
 Every load that runs in batches records its progress next to its output:
 batch N writes its own folder (overwriting any partial attempt) and then a

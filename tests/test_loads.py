@@ -1,5 +1,5 @@
 """Loads: restartable batches, idempotent reruns, text sinks and the
-one-shot run of the original analyses."""
+one-shot run of the core analyses."""
 
 import os
 

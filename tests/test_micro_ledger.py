@@ -1,4 +1,4 @@
-"""The sixteen original analyses on the hand-built micro ledger."""
+"""The sixteen core analyses on the hand-built micro ledger."""
 
 from decimal import Decimal
 
