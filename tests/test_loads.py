@@ -151,3 +151,13 @@ def test_ingest_job_quarantines_with_file_and_line(spark, odd_dir):
     rows = quarantine.collect()
     assert rows and all(r.n_fields != 7 and r.file_name.startswith("transactions/")
                         and r.line_no >= 1 for r in rows)
+
+
+def test_sink_round_trips_are_exact(spark, odd_dir):
+    from ledgerlens.plans import rankings
+    tx = read_transactions(spark, odd_dir)
+    contracts = read_contracts(spark, odd_dir)
+    assert (sorted(map(repr, activity.monthly_avg_value_job(spark, odd_dir).collect()))
+            == sorted(map(repr, activity.monthly_avg_value(tx).collect())))
+    assert (rankings.top_contract_listings_by_value_job(spark, odd_dir).collect()
+            == rankings.top_contract_listings_by_value(tx, contracts).collect())
