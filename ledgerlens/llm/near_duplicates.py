@@ -11,8 +11,8 @@ compared exhaustively; larger ones choose further tokens and branch again.
 The trees are independent, and together they miss hardly any pair above the
 threshold.  Within a node the comparison keeps a maximum spanning forest of
 estimated similarities instead of all pairs, so a group of n near copies gives
-n - 1 candidates.  These are then confirmed on the full shingle sets, and the
-connected components of the confirmed links are the groups.
+n - 1 candidates.  These are confirmed on the full shingle sets, then pairs
+that still lie apart are, and the connected components are the groups.
 """
 
 from __future__ import annotations
@@ -133,26 +133,59 @@ def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     return edges
 
 
-def _candidates(leaves: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that the small nodes propose."""
+def _apart(signatures: np.ndarray, groups: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """All pairs of different groups that share at least ``least`` of their tokens."""
+    for i in range(len(groups) - 1 if (groups != groups[0]).any() else 0):
+        alike = (signatures[i + 1:] == signatures[i]).mean(axis=1)
+        for j in np.flatnonzero((alike >= least) & (groups[i + 1:] != groups[i])).tolist():
+            yield i, i + 1 + j
+
+
+def _candidates(leaves: DataFrame, sets: DataFrame, threshold: float, grouped: bool) -> DataFrame:
+    """Distinct pairs (a, b), a < b, that the small nodes propose.
+
+    That is a spanning forest of each node or, if the sets are already
+    ``grouped``, each pair across two groups.
+    """
     least = threshold - MARGIN
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in runs(batches, "node"):
-            ids = numbers(table["id"], np.int64)
+            ids, found = numbers(table["id"], np.int64), numbers(table["component"], np.int64)
             signatures = matrix(table["signature"].combine_chunks(), np.uint32)
             a, b = [], []
             for lo, hi in zip(bounds[:-1], bounds[1:]):
-                for i, j in _forest(signatures[lo:hi], least):
+                node = signatures[lo:hi]
+                for i, j in _apart(node, found[lo:hi], least) if grouped else _forest(node, least):
                     a.append(ids[lo + i])
                     b.append(ids[lo + j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    rows = leaves.join(sets.select("id", "signature"), "id").repartition("node")
+    rows = leaves.join(sets.select("id", "signature", "component"), "id").repartition("node")
     pairs = rows.sortWithinPartitions("node", "id").mapInArrow(compare, "a bigint, b bigint")
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _groups(sets: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that are linked to others.
+
+    The forests link nearly all groups.  An edge of a forest can fail on the
+    full sets where a slightly weaker one would hold, so all pairs that still
+    lie in different groups are tried after that.
+    """
+    leaves = written(_leaves(sets), "leaves")
+    pairs = written(_candidates(leaves, sets.withColumn("component", F.col("id")), percent / 100, False), "pairs")
+    links = written(_confirmed(pairs, source, width, percent), "links")
+    found = connected_components(links.toDF("u", "v"))
+    grouped = sets.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    rest = written(_candidates(leaves, grouped, percent / 100, True).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if rest.isEmpty():
+        return found
+    more = written(_confirmed(rest, source, width, percent), "links")
+    return found if more.isEmpty() else connected_components(links.union(more).toDF("u", "v"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets are similar enough."""
 
@@ -201,9 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .select("digest", "least.*", "n"), "classes")
     # Classes that share their first id (rows with a repeated id) stay one node.
     sets = classes.select("id", "signature").dropDuplicates(["id"])
-    pairs = written(_candidates(_leaves(sets), sets, percent / 100), "pairs")
-    links = _confirmed(pairs, source, width, percent)
-    joined = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    joined = _groups(sets, source, width, percent)
     labelled = written(classes.select("digest", "n", "id").join(
         joined.select(F.col("node").alias("id"), "component"), "id", "left")
         .select("digest", "n", F.coalesce("component", "id").alias("component")), "labels")
