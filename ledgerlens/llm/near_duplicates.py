@@ -25,22 +25,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrow import matrix, numbers, runs
+from ledgerlens.llm.arrow import matrix, numbers, pieces, runs
 from ledgerlens.llm.words import BLANKS, WordHasher, mix, shingle_sets
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.lookup import lookup
 from ledgerlens.session import scratch_dir
 
-TOKENS = 64
+#: Minwise tokens that nodes can branch by, and tokens that pairs are compared by,
+#: of which a signature keeps one byte each.
+TOKENS, COMPARED = 32, 256
 TREES = 10
 #: Nodes with at most so many sets are compared exhaustively.
 SMALL_NODE = 100
 #: Children that a set enters at each branching below the root.
 BRANCHES = 2
 MAX_DEPTH = 4
-#: Estimates scatter by about 0.054 around the similarity; candidates may lie
+#: Estimates scatter by about 0.027 around the similarity; candidates may lie
 #: four times that below the threshold.
-MARGIN = 0.22
+MARGIN = 0.11
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -55,17 +57,17 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(BLANKS)
-        factors = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        factors = mix(np.arange(1, COMPARED + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
         for batch in batches:
             sizes, digests, signatures = [], [], []
             for found in shingle_sets(batch["text"], hasher, width):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                least = np.full(TOKENS, 0xFFFFFFFF, dtype=np.uint32)
-                for lo in range(0, len(found), 4096):
-                    part = (found[lo:lo + 4096] >> np.uint64(32)).astype(np.uint32)
+                least = np.full(COMPARED, 0xFFFFFFFF, dtype=np.uint32)
+                for lo in range(0, len(found), 1024):
+                    part = (found[lo:lo + 1024] >> np.uint64(32)).astype(np.uint32)
                     np.minimum(least, (factors[:, None] * part).min(axis=1), out=least)
-                signatures.append(least.tobytes())
+                signatures.append(least[:TOKENS].tobytes() + least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(signatures, pa.binary())], ["id", "n_shingles", "digest", "signature"])
@@ -152,7 +154,7 @@ def _candidates(leaves: DataFrame, sets: DataFrame, threshold: float, grouped: b
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in runs(batches, "node"):
             ids, found = numbers(table["id"], np.int64), numbers(table["component"], np.int64)
-            signatures = matrix(table["signature"].combine_chunks(), np.uint32)
+            signatures = matrix(table["signature"].combine_chunks(), np.uint8)[:, 4 * TOKENS:]
             a, b = [], []
             for lo, hi in zip(bounds[:-1], bounds[1:]):
                 node = signatures[lo:hi]
@@ -175,25 +177,35 @@ def _groups(sets: DataFrame, source: DataFrame, width: int, percent: int) -> Dat
     """
     leaves = written(_leaves(sets), "leaves")
     pairs = written(_candidates(leaves, sets.withColumn("component", F.col("id")), percent / 100, False), "pairs")
-    links = written(_confirmed(pairs, source, width, percent), "links")
+    # Whatever is compared later is in a forest too, so these are all the sets it needs.
+    shingles = written(_full_sets(pairs, source, width), "shingles")
+    links = written(_confirmed(pairs, shingles, percent), "links")
     found = connected_components(links.toDF("u", "v"))
     grouped = sets.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     rest = written(_candidates(leaves, grouped, percent / 100, True).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if rest.isEmpty():
         return found
-    more = written(_confirmed(rest, source, width, percent), "links")
+    more = written(_confirmed(rest, shingles, percent), "links")
     return found if more.isEmpty() else connected_components(links.union(more).toDF("u", "v"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Keep the pairs whose full shingle sets are similar enough."""
+def _full_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of the documents in ``pairs``."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(BLANKS)
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch["text"], hasher, width)]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.binary())], ["id", "shingles"])
+            for part in pieces(batch, "text"):
+                found = [s.tobytes() for s in shingle_sets(part["text"], hasher, width)]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(found, pa.binary())], ["id", "shingles"])
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return docs.join(ends, "id", "left_semi").mapInArrow(full_sets, "id bigint, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs whose full shingle sets are similar enough."""
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,11 +216,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(docs.join(ends, "id", "left_semi").mapInArrow(full_sets, "id bigint, shingles binary"),
-                    "shingles")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
+    both = pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(alike, "a bigint, b bigint")
 
 
