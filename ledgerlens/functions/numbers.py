@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Whitespace accepted around a number: space, tab, LF, CR, form feed, VT.
 BLANK = r"[ \t\n\r\f\x0B]"
-INTEGER_TEXT = rf"^{BLANK}*([+-]?[0-9]+){BLANK}*$"
+INTEGER_TEXT = rf"^{BLANK}*([+-]?[0-9]+){BLANK}*\z"
 
 
 def _col(c: Column | str) -> Column:

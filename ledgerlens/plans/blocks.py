@@ -41,9 +41,10 @@ def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
     rows = _collapsed(blocks, "gas_limit").where(F.col("m").isNotNull() & F.col("gas_used").isNotNull()
                                     & (F.col("gas_limit") > 0))
     util = F.col("gas_used").cast("double") / F.col("gas_limit").cast("double")
-    # The mean sums ratios as decimals (30 places) so the result does not
-    # depend on the order in which partitions are combined.
-    exact = util.cast("decimal(38,30)")
+    # The mean sums ratios as decimals (18 places) so the result does not
+    # depend on the order in which partitions are combined; sums have room for
+    # 20 digits before the point.
+    exact = util.cast("decimal(28,18)")
     return (rows.groupBy("m").agg(F.count(F.lit(1)).alias("blocks"),
                                   (F.sum(exact).cast("double") / F.count(F.lit(1)))
                                   .alias("avg_utilization"),

@@ -11,10 +11,11 @@ twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_start, parse_amount
@@ -40,6 +41,14 @@ def _committed(spark: SparkSession, root: str) -> set[int]:
         return set()
 
 
+def _notes(spark: SparkSession, root: str) -> list[str]:
+    """What the commit markers say of each finished batch."""
+    try:
+        return [r["info"] for r in spark.read.json(f"{root}/_commits").select("info").collect()]
+    except AnalysisException:
+        return []
+
+
 def _commit(spark: SparkSession, root: str, batch: int, info: str) -> None:
     """Record a finished batch; written after the batch's data, so a marker
     always means complete output."""
@@ -58,7 +67,9 @@ def partition_transactions_by_month(tx: DataFrame, path: str) -> DataFrame:
     """
     typed = tx.select(*TX_COLUMNS, parse_amount("value").alias("amount"),
                       F.date_format(month_start("block_ts"), "yyyy-MM").alias("month"))
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a month are brought together, and a large month is spread again, so that
+    # not every task writes a file for every month.
+    (typed.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
     back = tx.sparkSession.read.parquet(path)
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"),
@@ -84,38 +95,42 @@ def read_transactions_by_month(spark: SparkSession, path: str, first: str | None
 
 # ------------------------------------------------- incremental transactions
 
-def ingest_batches(tx: DataFrame, period: str = "year") -> list[str]:
-    """Batch keys in delivery order: ``ingest_ts`` truncated to ``period``.
+def ingest_batches(tx: DataFrame, period: str = "year") -> list[tuple[int, int] | None]:
+    """First and last ``ingest_ts`` of each period of delivery, in epoch microseconds.
 
-    The list holds one entry per period of the delivery calendar.
+    The list holds one entry per period of the delivery calendar, and first
+    None if some rows have no ``ingest_ts``.
     """
-    keys = (tx.select(F.date_trunc(period, "ingest_ts").alias("b")).distinct()
-            .orderBy("b").collect())
-    return [r["b"].isoformat() if r["b"] is not None else None for r in keys]
+    at = F.unix_micros("ingest_ts")
+    keys = (tx.groupBy(F.unix_micros(F.date_trunc(period, "ingest_ts")).alias("b"))
+            .agg(F.min(at).alias("first"), F.max(at).alias("last")).collect())
+    spans = sorted((r["first"], r["last"]) for r in keys if r["b"] is not None)
+    return [None] * any(r["b"] is None for r in keys) + spans
 
 
 def incremental_transaction_load(tx: DataFrame, target: str, period: str = "year",
                                  stop_after: int | None = None) -> DataFrame:
     """Merge deliveries batch by batch into a table keyed by ``tx_hash``.
 
-    Batch N holds the rows delivered in the N-th ``period``.  Its new rows
-    are the earliest delivery of each hash that no earlier batch wrote; they
-    go to ``target/batch=N`` and a commit marker records the batch.  Only the
-    ``tx_hash`` column of earlier batches is read for the anti-join.
-    ``stop_after`` stops after that many batches (to resume later).
-    Returns the target table.
+    Transactions arrive in ``ingest_ts`` order.  Each run loads what was
+    delivered since the last committed batch, one batch per ``period``.  A
+    batch's new rows are the earliest delivery of each hash that the table
+    lacks; they go to ``target/batch=N``, and a commit marker records the last
+    ``ingest_ts`` read.  The next run starts at that very time again, so
+    deliveries that share it are not lost, and rows without an ``ingest_ts``
+    are read in every run.  Only the ``tx_hash`` column of earlier batches is
+    read for the anti-join.  ``stop_after`` stops after that many batches (to
+    resume later).  Returns the target table.
     """
     spark = tx.sparkSession
-    batches = ingest_batches(tx, period)
-    done = _committed(spark, target)
-    ran = 0
-    for n, key in enumerate(batches):
-        if n in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        bkey = F.date_trunc(period, "ingest_ts")
-        rows = tx.where(bkey.isNull() if key is None else bkey == F.lit(key).cast("timestamp"))
+    notes = _notes(spark, target)
+    mark = max((int(x) for x in notes if x != "no time"), default=None)
+    at = lambda micros: F.timestamp_micros(F.lit(micros))
+    new = tx if mark is None else tx.where(F.col("ingest_ts").isNull() | (F.col("ingest_ts") >= at(mark)))
+    start = len(notes)
+    for n, span in enumerate(ingest_batches(new, period)[:stop_after], start):
+        rows = tx.where(F.col("ingest_ts").isNull() if span is None
+                        else F.col("ingest_ts").between(at(span[0]), at(span[1])))
         first = (rows.groupBy("tx_hash")
                  .agg(F.min(F.struct("ingest_ts", *[c for c in TX_COLUMNS
                                                     if c not in ("tx_hash", "ingest_ts")]))
@@ -126,69 +141,50 @@ def incremental_transaction_load(tx: DataFrame, target: str, period: str = "year
             earlier = (spark.read.parquet(target).where(F.col("batch") < n).select("tx_hash"))
             first = first.join(earlier, "tx_hash", "left_anti")
         first.select(*TX_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={n}")
-        _commit(spark, target, n, str(key))
-        ran += 1
+        _commit(spark, target, n, "no time" if span is None else str(span[1]))
     return spark.read.parquet(target).select(*TX_COLUMNS)
 
 
 # ---------------------------------------------------------- contract upsert
 
-def arrival_positions(df: DataFrame) -> DataFrame:
-    """Add ``pos``: a row's place in export order (file, then row in file).
-
-    Each file's offset is the number of rows in earlier files, taken from a
-    table with one row per file; rows keep their Parquet row index, so no
-    step orders the whole table.
-    """
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
-    files = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (located.join(F.broadcast(offsets), "_file")
-            .withColumn("pos", F.col("_offset") + F.col("_row"))
-            .drop("_file", "_row", "_offset"))
-
-
 def contracts_upsert(contracts: DataFrame, target: str, batches: int = 4,
                      stop_after: int | None = None) -> DataFrame:
     """Merge contract batches, in arrival order, into a dimension by address.
 
-    ``contracts`` is the export as read from its files; arrival order is file
-    order, then row order within a file, cut into ``batches`` equal slices.
-    A later row replaces an address's non-NULL fields; NULL never
-    overwrites.  Version N of the target merges version N-1 with batch N and
-    is committed before the next batch starts, so a restart resumes after
-    the last committed version and a replayed batch rewrites the same
-    version.
+    ``contracts`` is the export as read from its files.  Each run merges the
+    files that no committed batch has merged yet, in file order, in up to
+    ``batches`` batches.  Within a file rows arrive in row order.  A later row
+    replaces an address's non-NULL fields; NULL never overwrites.  Version N
+    of the target merges version N-1 with batch N, and its commit marker names
+    the files, so a restart resumes after the last committed version and a
+    replayed batch rewrites the same version.
     """
     spark = contracts.sparkSession
     fields = ["is_erc20", "is_erc721", "block_number", "block_ts"]
-    positioned = arrival_positions(contracts)
-    n_rows = positioned.count()
-    per = max(1, -(-n_rows // batches))
-    numbered = positioned.withColumn("batch", F.floor(F.col("pos") / per).cast("int"))
-    done = _committed(spark, target)
-    ran = 0
-    for n in range(batches):
-        if n in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        rows = numbered.where(F.col("batch") == n)
+    notes = [json.loads(x) for x in _notes(spark, target)]
+    merged_files = {name for names in notes for name in names}
+    file = F.col("_metadata.file_path")
+    # One name per file of the export, as Spark's own listing holds them too.
+    files = sorted({r[0] for r in contracts.select(file).distinct().collect()} - merged_files)
+    per = max(1, -(-len(files) // batches))
+    groups = [files[at:at + per] for at in range(0, len(files), per)]
+    if not notes and not groups:
+        return contracts.select("address", *fields)
+    for n, names in enumerate(groups[:stop_after], len(notes)):
+        rows = contracts.where(file.isin(names)).select(
+            "address", *fields, F.struct(file, F.col("_metadata.row_index")).alias("pos"))
         latest = rows.groupBy("address").agg(*[
             F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("pos"))).alias(c)
             for c in fields])
         if n > 0:
             prev = spark.read.parquet(f"{target}/version={n - 1}")
-            merged = (prev.join(latest, "address", "full")
-                      .select("address", *[F.coalesce(latest[c], prev[c]).alias(c)
-                                           for c in fields]))
-        else:
-            merged = latest
-        merged.write.mode("overwrite").parquet(f"{target}/version={n}")
-        _commit(spark, target, n, f"version {n}")
-        ran += 1
+            both = prev.withColumnRenamed("address", "known").join(
+                latest.select("address", *[F.col(c).alias(f"new_{c}") for c in fields]),
+                F.col("known").eqNullSafe(F.col("address")), "full")
+            latest = both.select(F.coalesce("address", "known").alias("address"),
+                                 *[F.coalesce(f"new_{c}", c).alias(c) for c in fields])
+        latest.write.mode("overwrite").parquet(f"{target}/version={n}")
+        _commit(spark, target, n, json.dumps(names))
     last = max(_committed(spark, target))
     return spark.read.parquet(f"{target}/version={last}").select("address", *fields)
 

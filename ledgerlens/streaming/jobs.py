@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import month_label, month_start, parse_amount
+from ledgerlens.functions import month_label, month_start, parse_amount, valid_epoch
 from ledgerlens.plans.quality import TX_COLUMNS
 from ledgerlens.plans.scams import latest_scam_label
 from ledgerlens.session import cut_lineage, scratch_dir
@@ -182,13 +182,13 @@ def stream_hourly_recipient_value(spark: SparkSession, source: str, work: str,
                                   watermark: str = "1 hour") -> DataFrame:
     """Hourly event-time windows of exact amount and rows per recipient.
 
-    Event time is ``block_ts``; rows with times outside the plausible range
-    (for example milliseconds) are left out so they cannot push the
-    watermark.  Windows are emitted once the watermark passes their end;
+    Event time is ``block_ts``.  A block cannot be newer than its delivery,
+    so rows more than an hour ahead of ``ingest_ts`` (for example with
+    milliseconds for seconds) are left out and cannot push the watermark.  Windows are emitted once the watermark passes their end;
     rows arriving later than the watermark are dropped by design.
     """
     stream = read_stream(spark, source, TRANSACTIONS, files_per_batch)
-    events = (stream.where(F.col("block_ts").between(1438000000, 1600000000))
+    events = (stream.where(valid_epoch("block_ts") & (F.col("block_ts") <= F.unix_seconds("ingest_ts") + 3600))
               .select(F.timestamp_seconds("block_ts").alias("event_time"), "to_address",
                       parse_amount("value").alias("amount"))
               .where(F.col("amount").isNotNull()))

@@ -2,6 +2,7 @@
 one-shot run of the core analyses."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,35 @@ def test_incremental_load_replayed_batch_changes_nothing(spark, odd_dir, tmp_pat
     assert _rows(final) == _rows(quality.dedup_transactions(tx).drop("copies"))
 
 
+def test_incremental_load_takes_later_deliveries(spark, odd_dir, tmp_path):
+    """Deliveries that come after a run are loaded by the next, also within the same year,
+    and whatever the local time zone of this process."""
+    tx = read_transactions(spark, odd_dir)
+    target, zone = str(tmp_path / "grown"), os.environ.get("TZ")
+    early = tx.where("ingest_ts < timestamp'2018-06-10 12:00:00'")
+    try:
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        loads.incremental_transaction_load(early, target)
+        assert _rows(spark.read.parquet(target).select(early.columns)) == _rows(
+            quality.dedup_transactions(early).drop("copies"))
+        grown = loads.incremental_transaction_load(tx, target)
+        assert 0 < early.count() < tx.count()
+        assert _rows(grown) == _rows(quality.dedup_transactions(tx).drop("copies"))
+    finally:
+        os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+        time.tzset()
+
+
+def test_contracts_upsert_merges_new_files(spark, odd_dir, tmp_path):
+    contracts, export = read_contracts(spark, odd_dir), str(tmp_path / "export")
+    contracts.where("address < '0x8'").coalesce(1).write.parquet(f"{export}/day=1")
+    loads.contracts_upsert(spark.read.parquet(export).drop("day"), str(tmp_path / "dim"))
+    contracts.where("not address < '0x8'").repartition(6).write.parquet(f"{export}/day=2")
+    grown = loads.contracts_upsert(spark.read.parquet(export).drop("day"), str(tmp_path / "dim"))
+    assert _rows(grown) == _rows(contracts.where("address is not null").dropDuplicates(["address"]))
+
+
 def test_contracts_upsert_restart(spark, odd_dir, tmp_path):
     contracts = read_contracts(spark, odd_dir)
     one = loads.contracts_upsert(contracts, str(tmp_path / "one"))
