@@ -29,7 +29,7 @@ from ledgerlens.llm.words import span_hashes
 
 _NEVER = 1 << 40
 #: Encoded words that a worker remembers, and checked token pairs.
-_WORDS_KEPT, _PAIRS_KEPT = 1_000_000, 2_000_000
+_WORDS_KEPT, _PAIRS_KEPT = 300_000, 500_000
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: The pattern that the word splitter below implements.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -251,7 +251,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(*spec.value)
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", 1 << 20):
                 ids = bpe.encode_batch(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -273,7 +273,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(*spec.value)
         for batch in batches:
-            for part in pieces(batch, "ids"):
+            for part in pieces(batch, "ids", 1 << 20):
                 texts = pa.array([bpe.decode(i or b"") for i in part["ids"].to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.string())],
                                                  [*part.schema.names, "decoded"])
