@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 #: Stands in a target for every value that it does not list.
 OTHERS = "*"
 
+#: Share of all tokens in cells that may be too scarce for their target.  These are kept
+#: whole, so that a rare value cannot shrink the sample to a fraction.
+SCARCE = 0.05
+
 Targets = dict[str, dict[str, float]]
 
 
@@ -59,7 +63,7 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
     ``"*"`` stands for all values not listed, NULL included, and is 0 if
     absent.  Tokens are words between blanks.  The sample holds about
     ``tokens`` tokens, or as many as the weights allow if that is None or too
-    many.  Adds ``n_tokens``, ``weight`` (raked over original share) and
+    many; cells with up to ``SCARCE`` of all tokens may then miss their target.  Adds ``n_tokens``, ``weight`` (raked over original share) and
     ``probability`` to the kept rows.  Documents without words are kept like
     others of their cell; rows without an id share one decision.
     """
@@ -74,7 +78,10 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
         totals[tuple(v.index(c) for v, c in zip(values, cell))] = n
     fitted = rake(totals, [np.array([targets[c].get(v, 0.0) for v in vs]) for c, vs in zip(names, values)])
     weights = np.divide(fitted * totals.sum(), totals, out=np.zeros_like(totals), where=totals > 0)
-    scale = 1 / max(weights.max(), 1e-300)
+    # The scarcest cells are taken whole; the next weight then sets the size of the sample.
+    order = np.argsort(-weights, axis=None)
+    above = np.cumsum(totals.ravel()[order]) - SCARCE * totals.sum()
+    scale = 1 / max(weights.ravel()[order][int(np.argmax(above >= 0))], 1e-300)
     if tokens is not None:
         scale = min(scale, tokens / max(1, (weights * totals).sum()))
     by_cell = F.create_map(*[F.lit(x) for at, cell in zip(np.ndindex(*totals.shape), product(*values))
