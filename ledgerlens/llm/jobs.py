@@ -16,12 +16,9 @@ from ledgerlens.llm.embedding_duplicates import embedding_duplicate_groups
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.session import scratch_dir
 
-#: Shares of tokens that a balanced corpus should have.
-BALANCE: mixing.Targets = {
-    "source": {"src0": 0.3, mixing.OTHERS: 0.7},
-    "lang": {"en": 0.6, mixing.OTHERS: 0.4},
-    "topic": {"prose": 0.9, mixing.OTHERS: 0.1},
-}
+#: Exponent that evens out the shares of sources, languages and topics: large ones shrink,
+#: rare ones grow, and most of the corpus stays.
+BALANCE: mixing.Targets = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 #: Time of the first capture; pages carry none, so they count as one second apart in id order.
 CRAWL_START = 1_700_000_000
 

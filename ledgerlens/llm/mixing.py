@@ -1,6 +1,7 @@
 """Sampling documents so that their tokens meet target shares.
 
-Targets are given per source, language and topic.  Iterative proportional
+Targets are given per source, language and topic, as shares or as an exponent
+that evens out the shares the corpus has.  Iterative proportional
 fitting rakes the token totals of all combinations until each margin has its
 target; the ratio of a raked total to the original is the weight of every
 document in that cell.  Documents are then kept with a probability
@@ -9,12 +10,15 @@ proportional to their weight, decided by a hash of the id.
 
 from __future__ import annotations
 
-from itertools import product
+from functools import reduce
+from operator import mul
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.near_duplicates import written
+
 #: Stands in a target for every value that it does not list.
 OTHERS = "*"
 
@@ -22,7 +26,11 @@ OTHERS = "*"
 #: whole, so that a rare value cannot shrink the sample to a fraction.
 SCARCE = 0.05
 
-Targets = dict[str, dict[str, float]]
+#: With an exponent as target, values with a smaller share of all tokens get one common
+#: weight.  So a column has at most 1 / ``LISTED`` targets, whatever its number of values.
+LISTED = 0.01
+
+Targets = dict[str, dict[str, float] | float]
 
 
 def with_topic(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -33,26 +41,57 @@ def with_topic(docs: DataFrame, text_col: str = "text") -> DataFrame:
                            .when(text.contains("@") | text.contains("://"), "contact").otherwise("prose"))
 
 
-def rake(totals: np.ndarray, margins: list[np.ndarray], tolerance: float = 1e-9, sweeps: int = 1000) -> np.ndarray:
-    """Scale ``totals`` until its sum over all other axes is ``margins[axis]`` on each axis.
+def rake_factors(totals: np.ndarray, margins: list[np.ndarray], tolerance: float = 1e-9,
+                 sweeps: int = 1000) -> list[np.ndarray]:
+    """Factors per axis that scale the shares of ``totals`` until they sum to ``margins[axis]`` on each.
 
     Targets of values without any tokens are shared among the other values of
     their margin.  Raises RuntimeError if targets contradict the empty cells.
     """
-    fitted = totals / max(totals.sum(), 1e-300)
+    factors = [np.ones(n) for n in totals.shape]
+    if not totals.any():
+        return factors
+    fitted = totals / totals.sum()
     sums = lambda axis: fitted.sum(axis=tuple(k for k in range(fitted.ndim) if k != axis))
     margins = [np.where(sums(k) > 0, m, 0) for k, m in enumerate(margins)]
     margins = [m / max(m.sum(), 1e-300) for m in margins]
-    for _ in range(sweeps if totals.any() else 0):
+    for _ in range(sweeps):
         for axis, margin in enumerate(margins):
             now = sums(axis)
-            factor = np.divide(margin, now, out=np.zeros_like(now), where=now > 0)
-            fitted = fitted * factor.reshape([-1 if k == axis else 1 for k in range(fitted.ndim)])
+            factor = np.divide(margin, now, out=np.ones_like(now), where=now > 0)
+            with np.errstate(over="ignore"):  # only targets that contradict each other get there
+                factors[axis] = factors[axis] * factor
+            fitted = fitted * _along(factor, axis, fitted.ndim)
         if max(np.abs(sums(k) - m).max() for k, m in enumerate(margins)) < tolerance:
-            return fitted
-    if totals.any():
-        raise RuntimeError("the targets cannot be met together by any weights")
-    return fitted
+            return factors
+    raise RuntimeError("the targets cannot be met together by any weights")
+
+
+def _along(values: np.ndarray, axis: int, axes: int) -> np.ndarray:
+    return values.reshape([-1 if k == axis else 1 for k in range(axes)])
+
+
+def _product(factors: list[np.ndarray]) -> np.ndarray:
+    return reduce(mul, (_along(f, k, len(factors)) for k, f in enumerate(factors)))
+
+
+def rake(totals: np.ndarray, margins: list[np.ndarray]) -> np.ndarray:
+    """The shares of ``totals``, scaled by :func:`rake_factors`."""
+    return totals / max(totals.sum(), 1e-300) * _product(rake_factors(totals, margins))
+
+
+def evened_shares(totals: DataFrame, column: str, exponent: float) -> dict[str, float]:
+    """Shares of the values of ``column`` in ``totals.n``, raised to ``exponent`` and scaled to 1.
+
+    An exponent of 1 keeps the shares and 0 makes all values equal.  Values
+    below ``LISTED``, and NULL, are added up under ``"*"``.
+    """
+    sums = totals.groupBy(F.col(column).alias("value")).agg(F.sum("n").alias("n")).where("n > 0")
+    whole = totals.agg(F.sum("n")).first()[0] or 1
+    share = F.col("n") / F.lit(float(whole))
+    name = F.when((share >= LISTED) & (F.col("value") != OTHERS), F.col("value")).otherwise(OTHERS)
+    raised = sums.groupBy(name.alias("name")).agg(F.sum(F.pow(share, F.lit(exponent))).alias("share")).collect()
+    return {r["name"]: r["share"] / sum(x["share"] for x in raised) for r in raised}
 
 
 def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str = "text",
@@ -61,32 +100,38 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
 
     ``targets`` maps columns of ``docs`` to the wanted share of each value;
     ``"*"`` stands for all values not listed, NULL included, and is 0 if
-    absent.  Tokens are words between blanks.  The sample holds about
-    ``tokens`` tokens, or as many as the weights allow if that is None or too
-    many; cells with up to ``SCARCE`` of all tokens may then miss their target.  Adds ``n_tokens``, ``weight`` (raked over original share) and
+    absent.  A number instead of shares is the exponent of
+    :func:`evened_shares`.  Tokens are words between blanks.  The sample holds
+    about ``tokens`` tokens, or as many as the weights allow if that is None or
+    too many; cells with up to ``SCARCE`` of all tokens may then miss their
+    target.  Adds ``n_tokens``, ``weight`` (raked over original share) and
     ``probability`` to the kept rows.  Documents without words are kept like
     others of their cell; rows without an id share one decision.
     """
-    names, values = list(targets), [list(dict.fromkeys([*t, OTHERS])) for t in targets.values()]
-    cells = [F.when(F.col(c).isin([v for v in t if v != OTHERS]), F.col(c)).otherwise(OTHERS)
-             for c, t in targets.items()]
     counted = docs.withColumn("n_tokens", F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"\S+")).cast("bigint"))
+    by_value = written(counted.groupBy(*[F.col(c).cast("string").alias(f"v{k}") for k, c in enumerate(targets)])
+                       .agg(F.sum("n_tokens").alias("n")), "token-totals")
+    shares = [t if isinstance(t, dict) else evened_shares(by_value, f"v{k}", t) for k, t in enumerate(targets.values())]
+    values = [list(dict.fromkeys([*t, OTHERS])) for t in shares]
+
+    def cell(column: str, listed: list[str]) -> F.Column:
+        return F.when(F.col(column).isin([v for v in listed if v != OTHERS]), F.col(column)).otherwise(OTHERS)
+
     # As many cells as the targets have combinations, whatever the number of documents.
-    sums = counted.groupBy(*[c.alias(f"c{k}") for k, c in enumerate(cells)]).agg(F.sum("n_tokens")).collect()
+    sums = by_value.groupBy(*[cell(f"v{k}", v).alias(f"c{k}") for k, v in enumerate(values)]).agg(F.sum("n")).collect()
     totals = np.zeros([len(v) for v in values])
-    for *cell, n in sums:
-        totals[tuple(v.index(c) for v, c in zip(values, cell))] = n
-    fitted = rake(totals, [np.array([targets[c].get(v, 0.0) for v in vs]) for c, vs in zip(names, values)])
-    weights = np.divide(fitted * totals.sum(), totals, out=np.zeros_like(totals), where=totals > 0)
+    for *at, n in sums:
+        totals[tuple(v.index(c) for v, c in zip(values, at))] = n
+    factors = rake_factors(totals, [np.array([t.get(v, 0.0) for v in vs]) for t, vs in zip(shares, values)])
+    weights = np.where(totals > 0, _product(factors), 0)
     # The scarcest cells are taken whole; the next weight then sets the size of the sample.
     order = np.argsort(-weights, axis=None)
     above = np.cumsum(totals.ravel()[order]) - SCARCE * totals.sum()
     scale = 1 / max(weights.ravel()[order][int(np.argmax(above >= 0))], 1e-300)
     if tokens is not None:
         scale = min(scale, tokens / max(1, (weights * totals).sum()))
-    by_cell = F.create_map(*[F.lit(x) for at, cell in zip(np.ndindex(*totals.shape), product(*values))
-                             for x in ("\x1f".join(cell), float(weights[at]))])
-    weight = F.coalesce(F.element_at(by_cell, F.concat_ws("\x1f", *cells)), F.lit(0.0))
+    weight = reduce(mul, (F.element_at(F.create_map(*[F.lit(x) for v, f in zip(vs, fs) for x in (v, float(f))]),
+                                       cell(c, vs)) for c, vs, fs in zip(targets, values, factors)))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return (counted.withColumn("weight", weight).withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale))
             .where(draw < F.col("probability")))

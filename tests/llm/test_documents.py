@@ -232,3 +232,24 @@ def test_mixing_meets_targets(spark):
     small = mixing.mix(docs, targets, tokens=5000).agg(F.sum("n_tokens")).first()[0]
     assert 3500 < small < 6500
     assert mixing.mix(docs.limit(0), targets).count() == 0
+
+
+def test_mixing_evens_out_shares(spark):
+    """A source with most tokens shrinks, and rare sources share one weight."""
+    sources = ["big"] * 700 + ["mid"] * 200 + [f"rare{k}" for k in range(99)] + [None]
+    docs = spark.createDataFrame([(k, "a b c d", s, None) for k, s in enumerate(sources * 4)],
+                                 "doc_id bigint, text string, source string, lang string")
+    totals = docs.groupBy("source").agg(F.sum(F.lit(4)).alias("n"))
+    shares = mixing.evened_shares(totals, "source", 0.5)
+    parts_of = {"big": 0.7, "mid": 0.2}
+    parts = {"big": 0.7 ** 0.5, "mid": 0.2 ** 0.5, "*": 100 * 0.001 ** 0.5}
+    assert shares == pytest.approx({k: v / sum(parts.values()) for k, v in parts.items()})
+    kept = mixing.mix(docs, {"source": 0.5, "lang": 0.5}).groupBy("source").agg(
+        F.count("*").alias("n"), F.max("weight").alias("weight"), F.max("probability").alias("p")).collect()
+    for r in kept:
+        assert r.weight == pytest.approx(shares.get(r.source, shares["*"]) / parts_of.get(r.source, 0.1))
+    assert sum(r.n for r in kept if r.source not in ("big", "mid")) == 400
+    for r in kept:
+        rows = 4000 * parts_of.get(r.source, 0.001)
+        assert abs(r.n - rows * r.p) <= 4 * (rows * r.p * (1 - r.p)) ** 0.5 + 1e-6
+    assert mixing.mix(docs.withColumn("text", F.lit("")), {"source": 0.5}).count() == docs.count()
