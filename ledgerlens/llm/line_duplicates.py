@@ -10,6 +10,8 @@ edit distance.  All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ from ledgerlens.operators.lookup import lookup
 
 #: Lengths of beginnings and endings that are compared before a pair is formed.
 _ENDS = (16, 32, 64, 96, 128, 160, 192, 224)
+#: Size of the bitmap of lines that resemble others, in words of 64 bits; a power of two.
+_BITMAP_WORDS = 1 << 18
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def _segment(length: Column, edits: int, i: int) -> tuple[Column, Column]:
@@ -114,41 +123,75 @@ def edit_distance_within(a: Column, b: Column, edits: int) -> Column:
         return F.struct(s["less"].bitwiseOR(flip(shifted.bitwiseOR(s["more"]))).alias("up"),
                         shifted.bitwiseAND(s["more"]).alias("down"), distance.cast("int").alias("distance"))
 
-    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
     start = F.struct(long(every ^ ((1 << (width - edits - 1)) - 1)).alias("up"), long(0).alias("down"),
                      F.lit(edits).alias("distance"))
     return F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start,
-                       lambda s, at: let(let(let(column(s, at), diagonal), across), following))["distance"]
+                       lambda s, at: _let(_let(_let(column(s, at), diagonal), across), following))["distance"]
+
+
+def _differing_parts(a: Column, b: Column, edits: int) -> Column:
+    """``a`` and ``b`` as arrays ``x`` and ``y`` of characters, without the long beginning and
+    ending that they share; at least ``edits`` characters stay."""
+    shorter = F.least(F.length(a), F.length(b))
+    steps = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
+
+    def shared(most: Column, part: Callable[[Column, Column, Column], Column]) -> Column:
+        """The largest number of characters up to ``most`` that both have in common."""
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+            (n <= most - step) & (part(a, n, step) == part(b, n, step)), n + step).otherwise(n))
+
+    def cut(s: Column) -> Column:
+        rest = lambda x: F.split(F.substring(x, s["begin"] + 1, F.length(x) - s["begin"] - s["end"]), "")
+        return F.struct(rest(a).alias("x"), rest(b).alias("y"))
+
+    begin = F.greatest(shared(shorter, lambda x, n, step: F.substring(x, n + 1, step)) - edits, F.lit(0))
+    return _let(_let(begin, lambda n: F.struct(n.alias("begin"), shared(
+        shorter - n - edits, lambda x, m, step: F.substring(x, -m - step, step)).alias("end"))), cut)
+
+
+def _wanted(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``key`` is in ``keys``.
+
+    Most lines resemble no other.  A bitmap over the keys, broadcast with 4 MB at
+    most, drops nearly all of those before their text is shuffled.
+    """
+    word = F.shiftrightunsigned("key", 6).bitwiseAND(_BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("key").bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = lines.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(keys, "key", "left_semi")
 
 
 def similar_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
     """Pairs (a, b) of keys of different lines at most ``edits`` edits apart.
 
-    ``lines`` has ``key`` (a number that identifies the text) and ``line``, of
+    ``lines`` has ``key`` (a well-mixed hash that identifies the text) and ``line``, of
     at least ``edits`` + 1 characters; repeated rows are harmless.
     """
-    length = F.length("line")
-    begin, end = _ends(F.col("line"), length)
-    measured = lines.select("key", "line", length.alias("length"), begin.alias("begin"), end.alias("end"))
+    line, length = F.col("line"), F.length("line")
+    begin, end = _ends(line, length)
+    measured = written(
+        lines.groupBy("key").agg(F.first(F.struct(
+            length.alias("length"), begin.alias("begin"), end.alias("end"), _keys(line, length, edits, False).alias("own"),
+            _keys(line, length, edits, True).alias("probes"))).alias("line")).select("key", "line.*"), "line-segments")
 
-    def side(name: str, probe: bool) -> DataFrame:
-        return measured.select(F.explode(_keys(F.col("line"), F.col("length"), edits, probe)).alias("segment"),
-                               *[F.col(c).alias(f"{name}_{c}") for c in ("key", "length", "begin", "end")]).distinct()
+    def side(name: str, segments: str) -> DataFrame:
+        return measured.select(F.explode(F.array_distinct(segments)).alias(segments),
+                               *[F.col(c).alias(f"{name}_{c}") for c in ("key", "length", "begin", "end")])
 
     # Lines of one length find each other from both sides.
     matches = (F.col("a_key") != F.col("b_key")) & (
         (F.col("a_length") != F.col("b_length")) | (F.col("a_key") < F.col("b_key")))
     if edits == 1:
         matches = matches & _one_edit_apart("a", "b")
-    found = side("a", False).join(side("b", True).withColumnRenamed("segment", "probed"),
-                                  (F.col("segment") == F.col("probed")) & matches)
+    found = side("a", "own").join(side("b", "probes"), (F.col("own") == F.col("probes")) & matches)
     pairs = written(found.select(F.col("a_key").alias("a"), F.col("b_key").alias("b")).distinct(), "line-pairs")
-    texts = written(lines.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi")
-                    .select("key", "line").distinct(), "line-texts")
-    letters = texts.select("key", F.split("line", "").alias("letters"))
-    both = (pairs.join(letters.toDF("a", "x"), "a").join(letters.toDF("b", "y"), "b"))
-    return both.where((F.abs(F.size("x") - F.size("y")) <= edits)
-                      & (edit_distance_within(F.col("x"), F.col("y"), edits) <= edits)).select("a", "b")
+    texts = written(_wanted(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+                    .select("key", "line").dropDuplicates(["key"]), "line-texts")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    distance = _let(_differing_parts(F.col("x"), F.col("y"), edits),
+                    lambda s: edit_distance_within(s["x"], s["y"], edits))
+    return both.where((F.abs(F.length("x") - F.length("y")) <= edits) & (distance <= edits)).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1,
