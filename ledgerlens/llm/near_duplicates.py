@@ -241,7 +241,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min(F.struct("id", "signature")).alias("least"), F.count(F.lit(1)).alias("n"))
         .select("digest", "least.*", "n"), "classes")
     # Classes that share their first id (rows with a repeated id) stay one node.
-    sets = classes.select("id", "signature").dropDuplicates(["id"])
+    # Written, because every use would shuffle the signatures again.
+    sets = written(classes.select("id", "signature").dropDuplicates(["id"]), "sets")
     joined = _groups(sets, source, width, percent)
     labelled = written(classes.select("digest", "n", "id").join(
         joined.select(F.col("node").alias("id"), "component"), "id", "left")
