@@ -147,13 +147,20 @@ def stream_monthly_tx_count(spark: SparkSession, source: str, work: str,
 
 # -------------------------------------------------------- scam payment alerts
 
+ALERTS = ("tx_hash string, from_address string, to_address string, category string, amount decimal(38,0), "
+          "block_ts bigint, ingest_ts timestamp")
+
+
 def stream_scam_payment_alerts(spark: SparkSession, source: str, scams: DataFrame, work: str,
                                files_per_batch: int | None = None) -> DataFrame:
     """One alert per hash whose first delivery pays a labelled scam address.
 
     The label table (one row per reported address) is a static lookup
     joined to each batch's new hashes.  Alerts of batch N go to
-    ``work/alerts/batch_id=N``; a replay rewrites that folder.
+    ``work/alerts/batch_id=N``; a replay rewrites that folder.  Files may
+    arrive out of order: a hash delivered again is written anew with its
+    earliest delivery so far, without a category if that pays no labelled
+    address, and the last entry of each hash holds.
     """
     _use_rocksdb(spark)
     # Resolved once and materialised, so micro-batches reuse it instead of
@@ -161,18 +168,20 @@ def stream_scam_payment_alerts(spark: SparkSession, source: str, scams: DataFram
     labels = cut_lineage(latest_scam_label(scams).where(F.col("category").isNotNull())
                          .select(F.col("address").alias("to_address"), "category"))
     stream = read_stream(spark, source, TRANSACTIONS, files_per_batch)
+    columns = [field.split(" ")[0] for field in ALERTS.split(", ")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_in_batch(batch).withColumn("amount", parse_amount("value")).where(
-            F.col("amount") > 0)
-        alerts = new.join(labels, "to_address", "inner").select(
-            "tx_hash", "from_address", "to_address", "category", "amount", "block_ts",
-            "ingest_ts")
-        alerts.write.mode("overwrite").parquet(f"{work}/alerts/batch_id={batch_id}")
+        amount = parse_amount("value")
+        paid = batch.withColumn("amount", F.when(amount > 0, amount)).join(labels, "to_address", "left")
+        alerts = paid.withColumn("category", F.when(F.col("amount").isNotNull(), F.col("category"))).where(
+            F.col("category").isNotNull() | (F.col("first_seen") < F.col("seen_now")))
+        alerts.select(*columns).write.mode("overwrite").parquet(f"{work}/alerts/batch_id={batch_id}")
 
     keep = ["from_address", "to_address", "value", "block_ts"]
     _run(first_deliveries(stream, keep=keep), f"{work}/checkpoint", handle)
-    return spark.read.parquet(f"{work}/alerts").drop("batch_id")
+    entries = _read_or_empty(spark, f"{work}/alerts", ALERTS + ", batch_id bigint")
+    last = entries.groupBy("tx_hash").agg(F.max(F.struct("batch_id", *columns[1:])).alias("last"))
+    return last.select("tx_hash", "last.*").where(F.col("category").isNotNull()).select(*columns)
 
 
 # ---------------------------------------------------- hourly recipient value

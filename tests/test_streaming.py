@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,10 +59,15 @@ def test_monthly_count_stream_one_batch(spark, odd_dir, tmp_path):
     assert _rows(got) == _rows(_first_monthly(tx))
 
 
-def test_scam_alerts_once_per_hash(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("late_first", [False, True])
+def test_scam_alerts_once_per_hash(spark, odd_dir, tmp_path, late_first):
+    """Alerts follow the earliest delivery, also when files arrive in reverse order."""
     tx = read_transactions(spark, odd_dir)
     reports = read_scam_reports(spark, odd_dir)
     source = _flat_source(spark, tmp_path, tx, 4)
+    names = sorted(os.listdir(source), reverse=late_first)
+    for k, name in enumerate(names):  # file streams read older files first
+        os.utime(os.path.join(source, name), (1_600_000_000 + 60 * k,) * 2)
     got = jobs.stream_scam_payment_alerts(spark, source, reports, str(tmp_path / "w"),
                                           files_per_batch=1)
     first = latest_row(tx.select("tx_hash", "ingest_ts", "from_address", "to_address", "value",
