@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,9 +42,9 @@ def drop_unparsed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
-def drop_header(df: DataFrame, col: str, token: str) -> DataFrame:
+def drop_header(df: DataFrame, first: Column, token: str) -> DataFrame:
     """Drop header lines wherever they occur (first field equal to the token)."""
-    return df.where(F.col(col) != token)
+    return df.where(first != token)
 
 
 def filter_field_count(df: DataFrame, n: int, fields: str = "fields") -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlens import FORK_CUTOFF
 from ledgerlens.functions import month_label
 from ledgerlens.operators import (
-    before_cutoff, contract_transactions, exact_sum, from_cutoff, join_contract_totals,
-    keep_positive, nonzero_totals, top_k, top_k_per_group,
+    before_cutoff, contract_transactions, from_cutoff, join_contract_totals,
+    keep_positive, nonzero_totals, sum_by, top_k, top_k_per_group,
 )
 from ledgerlens.operators.quantiles import gini
 from ledgerlens.plans.common import with_amount, with_month
@@ -84,8 +84,7 @@ def top_contracts_by_tx_count(tx: DataFrame, contracts: DataFrame, k: int = 10)
 
 def top_miners_by_block_size(blocks: DataFrame, k: int = 10) -> DataFrame:
     """Miners by total bytes over blocks with positive size; copies all count."""
-    per = (keep_positive(blocks, "size").groupBy("miner")
-           .agg(exact_sum("size").alias("total_size")))
+    per = sum_by(keep_positive(blocks, "size"), "miner", "size", name="total_size")
     return top_k(per, "total_size", ["miner"], k)
 
 
