@@ -11,8 +11,9 @@ compared exhaustively; larger ones choose further tokens and branch again.
 The trees are independent, and together they miss hardly any pair above the
 threshold.  Within a node the comparison keeps a maximum spanning forest of
 estimated similarities instead of all pairs, so a group of n near copies gives
-n - 1 candidates.  These are confirmed on the full shingle sets, then pairs
-that still lie apart are, and the connected components are the groups.
+n - 1 candidates.  These are confirmed on the full shingle sets.  Then all sets
+of a node that still lie apart are compared, whatever its size, and the
+connected components are the groups.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ from ledgerlens.session import scratch_dir
 #: of which a signature keeps one byte each.
 TOKENS, COMPARED = 32, 256
 TREES = 10
-#: Nodes with at most so many sets are compared exhaustively.
+#: Nodes with more sets branch again, as long as the depth allows.
 SMALL_NODE = 100
+#: Larger nodes are split into blocks of about so many sets, which meet pair by pair.
+BLOCK_ROWS = 1024
 #: Children that a set enters at each branching below the root.
 BRANCHES = 2
 MAX_DEPTH = 4
@@ -88,7 +91,7 @@ def _children(rows: DataFrame, depth: int) -> DataFrame:
 
 
 def _leaves(sets: DataFrame) -> DataFrame:
-    """(node, id) of all small nodes with two sets or more."""
+    """(node, id, size, first) of the nodes that branch no further and have two sets or more."""
     roots = sets.select("id", "signature", F.explode(F.array(*[F.lit(t).cast("bigint") for t in range(TREES)]))
                         .alias("node"))
     rows, leaves = _children(roots, 0), []
@@ -96,24 +99,47 @@ def _leaves(sets: DataFrame) -> DataFrame:
         nodes = written(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
                          .where("n > 1").withColumn("size", F.col("n")), "nodes")
         shared = written(lookup(rows, nodes, "node", "n", "id", "inner"), "shared")
-        leaves.append(shared.where(F.col("size") <= SMALL_NODE).select("node", "id"))
         large = shared.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        if depth == MAX_DEPTH or large.isEmpty():
+            leaves.append(shared)
             break
-        if depth == MAX_DEPTH:
-            # Sets that four tokens could not part are mostly alike.  They are dealt
-            # into small blocks, and each block also holds the node's first set.
-            blocks = F.ceil(F.col("size") / (SMALL_NODE // 2)).cast("bigint")
-            block = F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), blocks))
-            dealt = large.select(block.alias("node"), "id", "first")
-            leaves += [dealt.select("node", "id"),
-                       dealt.select("node", F.col("first").alias("id")).distinct()]
-        else:
-            rows = _children(large.select("node", "id").join(sets.select("id", "signature"), "id"), depth)
+        leaves.append(shared.where(F.col("size") <= SMALL_NODE))
+        rows = _children(large.select("node", "id").join(sets.select("id", "signature"), "id"), depth)
     out = leaves[0]
     for more in leaves[1:]:
-        out = out.union(more)
-    return out
+        out = out.unionByName(more)
+    return out.select("node", "id", "size", "first")
+
+
+def _dealt(leaves: DataFrame) -> DataFrame:
+    """(node, id) with large nodes dealt into small blocks.
+
+    Sets that many tokens could not part are mostly alike.  Each block also
+    holds the node's first set, which links most of them at little cost.
+    """
+    large = leaves.where(F.col("size") > SMALL_NODE)
+    blocks = F.ceil(F.col("size") / (SMALL_NODE // 2)).cast("bigint")
+    block = F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), blocks))
+    dealt = large.select(block.alias("node"), "id", "first")
+    return (leaves.where(F.col("size") <= SMALL_NODE).select("node", "id").union(dealt.select("node", "id"))
+            .union(dealt.select("node", F.col("first").alias("id")).distinct()))
+
+
+def _met(leaves: DataFrame) -> DataFrame:
+    """(node, id) in which all sets of a node meet, those of large nodes as pairs of blocks."""
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    placed = leaves.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    # Two blocks that meet also compare their own sets, so only a single block stays alone.
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    return placed.withColumn("other", F.explode(others)).select(
+        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id")
+
+
+def _alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Share of the tokens that each signature has in common with ``one``."""
+    # Equal bytes are ones; eight columns of them are added at a time and stay below 256.
+    sums = (signatures == one).view(np.uint64).sum(axis=1)
+    return sums.view(np.uint8).reshape(-1, 8).sum(axis=1) / signatures.shape[1]
 
 
 def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -126,7 +152,7 @@ def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     for _ in range(n - 1):
         waiting[at] = False
         best[at] = -2.0
-        alike = (signatures == signatures[at]).mean(axis=1)
+        alike = _alike(signatures, signatures[at])
         nearer = waiting & (alike > best)
         best[nearer], parent[nearer] = alike[nearer], at
         at = int(best.argmax())
@@ -135,63 +161,142 @@ def _forest(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     return edges
 
 
-def _apart(signatures: np.ndarray, groups: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """All pairs of different groups that share at least ``least`` of their tokens."""
-    for i in range(len(groups) - 1 if (groups != groups[0]).any() else 0):
-        alike = (signatures[i + 1:] == signatures[i]).mean(axis=1)
-        for j in np.flatnonzero((alike >= least) & (groups[i + 1:] != groups[i])).tolist():
-            yield i, i + 1 + j
-
-
-def _candidates(leaves: DataFrame, sets: DataFrame, threshold: float, grouped: bool) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that the small nodes propose.
+def _largest_last(groups: np.ndarray) -> tuple[np.ndarray, int]:
+    """An order with the largest group at the end, and where it starts.
 
-    That is a spanning forest of each node or, if the sets are already
-    ``grouped``, each pair across two groups.
+    Every pair of different groups has an end before that place.
     """
-    least = threshold - MARGIN
+    names, counts = np.unique(groups, return_counts=True)
+    largest = groups == names[counts.argmax()]
+    return np.argsort(largest, kind="stable"), int((~largest).sum())
+
+
+def _apart(signatures: np.ndarray, groups: np.ndarray, least: float) -> list[np.ndarray]:
+    """Clusters of rows linked by pairs of different groups that share at least ``least`` of their tokens."""
+    order, others = _largest_last(groups)
+    signatures, groups = signatures[order], groups[order]
+    cluster, met = np.arange(len(order)), np.zeros(len(order), dtype=bool)
+    for i in range(others):
+        near = np.flatnonzero((_alike(signatures[i + 1:], signatures[i]) >= least) & (groups[i + 1:] != groups[i])) + i + 1
+        if len(near):
+            met[i] = met[near] = True
+            joined = np.unique(cluster[near])
+            if len(joined) > 1 or joined[0] != cluster[i]:
+                cluster[np.isin(cluster, joined)] = cluster[i]
+    return [order[met & (cluster == c)] for c in np.unique(cluster[met])]
+
+
+def _links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of shingle sets that are similar enough and join all groups that such pairs can join."""
+    order, others = _largest_last(groups)
+    groups, sizes = groups[order], np.array([len(sets[k]) for k in order])
+    names, codes = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+    ends, present, links = np.cumsum(sizes), np.zeros(len(names), dtype=np.uint8), []
+    for i in range(min(others, len(order) - 1)):
+        if (groups[i + 1:] == groups[i]).all():
+            continue
+        own = codes[ends[i] - sizes[i]:ends[i]]
+        present[own] = 1
+        both = np.add.reduceat(present[codes[ends[i]:]], ends[i:-1] - ends[i], dtype=np.int64)
+        present[own] = 0
+        for j in np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[i + 1:] - both)) + i + 1:
+            if groups[j] != groups[i]:
+                groups[groups == groups[j]] = groups[i]
+                links.append((int(order[i]), int(order[j])))
+    return links
+
+
+def _candidates(leaves: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of the spanning forests of all small nodes."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in runs(batches, "node"):
-            ids, found = numbers(table["id"], np.int64), numbers(table["component"], np.int64)
+            ids = numbers(table["id"], np.int64)
             signatures = matrix(table["signature"].combine_chunks(), np.uint8)[:, 4 * TOKENS:]
             a, b = [], []
             for lo, hi in zip(bounds[:-1], bounds[1:]):
-                node = signatures[lo:hi]
-                for i, j in _apart(node, found[lo:hi], least) if grouped else _forest(node, least):
+                for i, j in _forest(signatures[lo:hi], threshold - MARGIN):
                     a.append(ids[lo + i])
                     b.append(ids[lo + j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    rows = leaves.join(sets.select("id", "signature", "component"), "id").repartition("node")
+    rows = _dealt(leaves).join(sets.select("id", "signature"), "id").repartition("node")
     pairs = rows.sortWithinPartitions("node", "id").mapInArrow(compare, "a bigint, b bigint")
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _undecided(leaves: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
+    """(cluster, id) of the sets that look similar to one of another group in their node.
+
+    A cluster is named by its members, so one that several trees find is listed once.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in runs(batches, "node"):
+            ids, found = numbers(table["id"], np.int64), numbers(table["component"], np.int64)
+            signatures = matrix(table["signature"].combine_chunks(), np.uint8)[:, 4 * TOKENS:]
+            names, members = [], []
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                for cluster in _apart(signatures[lo:hi], found[lo:hi], threshold - MARGIN):
+                    own = np.sort(ids[lo:hi][cluster])
+                    digest = hashlib.blake2b(own.tobytes(), digest_size=8).digest()
+                    names.append(np.full(len(own), np.frombuffer(digest, np.int64)[0]))
+                    members.append(own)
+            none = [np.zeros(0, dtype=np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names or none)),
+                                              pa.array(np.concatenate(members or none))], ["cluster", "id"])
+
+    placed = leaves.join(grouped.select("id", "component"), "id")
+    nodes = written(placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                               F.max("component").alias("high"))
+                    .where("low != high").select("node", "n"), "nodes")
+    rows = _met(lookup(leaves, nodes, "node", "n", "id", "inner")).join(grouped, "id").repartition("node")
+    return rows.sortWithinPartitions("node", "id").mapInArrow(compare, "cluster bigint, id bigint").distinct()
+
+
+def _joined(clusters: DataFrame, grouped: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the groups of each cluster, found on the full shingle sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in runs(batches, "cluster"):
+            ids, found = numbers(table["id"], np.int64), numbers(table["component"], np.int64)
+            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table["shingles"]]
+            links = [(ids[lo + i], ids[lo + j]) for lo, hi in zip(bounds[:-1], bounds[1:])
+                     for i, j in _links(sets[lo:hi], found[lo:hi], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    rows = clusters.join(grouped.select("id", "component"), "id").join(shingles, "id").repartition("cluster")
+    return rows.sortWithinPartitions("cluster", "id").mapInArrow(compare, "a bigint, b bigint")
+
+
 def _groups(sets: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of the sets that are linked to others.
 
     The forests link nearly all groups.  An edge of a forest can fail on the
-    full sets where a slightly weaker one would hold, so all pairs that still
-    lie in different groups are tried after that.
+    full sets where a slightly weaker one would hold, and the blocks of a large
+    node have not met, so all sets that still lie in different groups are
+    compared after that.
     """
     leaves = written(_leaves(sets), "leaves")
-    pairs = written(_candidates(leaves, sets.withColumn("component", F.col("id")), percent / 100, False), "pairs")
-    # Whatever is compared later is in a forest too, so these are all the sets it needs.
-    shingles = written(_full_sets(pairs, source, width), "shingles")
+    pairs = written(_candidates(leaves, sets, percent / 100), "pairs")
+    shingles = written(_full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), source, width), "shingles")
     links = written(_confirmed(pairs, shingles, percent), "links")
     found = connected_components(links.toDF("u", "v"))
     grouped = sets.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    rest = written(_candidates(leaves, grouped, percent / 100, True).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if rest.isEmpty():
+    clusters = written(_undecided(leaves, grouped, percent / 100), "clusters")
+    if clusters.isEmpty():
         return found
-    more = written(_confirmed(rest, shingles, percent), "links")
+    # Sets that resemble none of their own small block were in no forest.
+    missing = written(clusters.select("id").distinct().join(shingles.select("id"), "id", "left_anti"), "missing")
+    if not missing.isEmpty():
+        shingles = shingles.union(written(_full_sets(missing, source, width), "shingles"))
+    more = written(_joined(clusters, grouped, shingles, percent), "links")
     return found if more.isEmpty() else connected_components(links.union(more).toDF("u", "v"))
 
 
-def _full_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the documents in ``pairs``."""
+def _full_sets(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(BLANKS)
@@ -200,8 +305,7 @@ def _full_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
                 found = [s.tobytes() for s in shingle_sets(part["text"], hasher, width)]
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(found, pa.binary())], ["id", "shingles"])
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return docs.join(ends, "id", "left_semi").mapInArrow(full_sets, "id bigint, shingles binary")
+    return docs.join(ids.distinct(), "id", "left_semi").mapInArrow(full_sets, "id bigint, shingles binary")
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:

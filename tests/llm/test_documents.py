@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, jobs, line_duplicates, mixing, personal_data, quality, toxicity
+from ledgerlens.llm import bpe, jobs, line_duplicates, mixing, near_duplicates, personal_data, quality, toxicity
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, word string"
@@ -87,6 +87,16 @@ def test_a_large_group_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()} == {0}
 
 
+def test_a_link_within_a_large_family_is_found(spark, monkeypatch):
+    """Filled-in forms alike by 0.72 to 0.74, and two by 0.756, in nodes that stay large."""
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 64, raising=False)
+    form = " ".join(f"form{k}" for k in range(128))
+    texts = [" ".join([form, *(f"own{k}x{i}" for i in range(20 if k in (150, 170) else 24))]) for k in range(300)]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {k: 150 if k == 170 else k for k in range(300)}
+
+
 def area_under_curve(rows):
     rows = sorted((r["score"], r["label"]) for r in rows)
     ranks = [k + 1 for k, (_, y) in enumerate(rows) if y == 1]
