@@ -14,10 +14,12 @@ from functools import reduce
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_duplicates import written
+from ledgerlens.operators.lookup import lookup
 
 #: Stands in a target for every value that it does not list.
 OTHERS = "*"
@@ -26,9 +28,8 @@ OTHERS = "*"
 #: whole, so that a rare value cannot shrink the sample to a fraction.
 SCARCE = 0.05
 
-#: With an exponent as target, values with a smaller share of all tokens get one common
-#: weight.  So a column has at most 1 / ``LISTED`` targets, whatever its number of values.
-LISTED = 0.01
+#: How firmly shares that no weights can meet together are pursued; 1 would never settle.
+FIRMNESS = 0.9
 
 Targets = dict[str, dict[str, float] | float]
 
@@ -41,57 +42,87 @@ def with_topic(docs: DataFrame, text_col: str = "text") -> DataFrame:
                            .when(text.contains("@") | text.contains("://"), "contact").otherwise("prose"))
 
 
-def rake_factors(totals: np.ndarray, margins: list[np.ndarray], tolerance: float = 1e-9,
-                 sweeps: int = 1000) -> list[np.ndarray]:
+def rake_factors(totals: np.ndarray, codes: list[np.ndarray], margins: list[np.ndarray],
+                 firmness: list[float] | None = None, tolerance: float = 1e-9, sweeps: int = 1000) -> list[np.ndarray]:
     """Factors per axis that scale the shares of ``totals`` until they sum to ``margins[axis]`` on each.
 
-    Targets of values without any tokens are shared among the other values of
-    their margin.  Raises RuntimeError if targets contradict the empty cells.
+    ``codes[axis]`` is the place of each total in that margin.  Targets of
+    values without any tokens are shared among the other values of their
+    margin.  Raises RuntimeError if targets contradict the empty cells.  Axes
+    with a ``firmness`` below 1 give way instead and settle on a compromise.
     """
-    factors = [np.ones(n) for n in totals.shape]
+    factors = [np.ones(len(m)) for m in margins]
     if not totals.any():
         return factors
     fitted = totals / totals.sum()
-    sums = lambda axis: fitted.sum(axis=tuple(k for k in range(fitted.ndim) if k != axis))
+    sums = lambda axis: np.bincount(codes[axis], fitted, len(margins[axis]))
     margins = [np.where(sums(k) > 0, m, 0) for k, m in enumerate(margins)]
     margins = [m / max(m.sum(), 1e-300) for m in margins]
     for _ in range(sweeps):
+        before = fitted
         for axis, margin in enumerate(margins):
             now = sums(axis)
-            factor = np.divide(margin, now, out=np.ones_like(now), where=now > 0)
+            change = np.divide(margin, now, out=np.ones_like(now), where=now > 0)
             with np.errstate(over="ignore"):  # only targets that contradict each other get there
-                factors[axis] = factors[axis] * factor
-            fitted = fitted * _along(factor, axis, fitted.ndim)
-        if max(np.abs(sums(k) - m).max() for k, m in enumerate(margins)) < tolerance:
+                if firmness:
+                    old = np.where(factors[axis] > 0, factors[axis], 1)
+                    change = np.where(now > 0, change ** firmness[axis] * old ** (firmness[axis] - 1), 1)
+                factors[axis] = factors[axis] * change
+            fitted = fitted * change[codes[axis]]
+        off = [fitted - before] if firmness else [sums(k) - m for k, m in enumerate(margins)]
+        if max(np.abs(x).max() for x in off) < tolerance:
             return factors
     raise RuntimeError("the targets cannot be met together by any weights")
 
 
-def _along(values: np.ndarray, axis: int, axes: int) -> np.ndarray:
-    return values.reshape([-1 if k == axis else 1 for k in range(axes)])
-
-
-def _product(factors: list[np.ndarray]) -> np.ndarray:
-    return reduce(mul, (_along(f, k, len(factors)) for k, f in enumerate(factors)))
+def _product(factors: list[np.ndarray], codes: list[np.ndarray]) -> np.ndarray:
+    return reduce(mul, (f[c] for f, c in zip(factors, codes)))
 
 
 def rake(totals: np.ndarray, margins: list[np.ndarray]) -> np.ndarray:
-    """The shares of ``totals``, scaled by :func:`rake_factors`."""
-    return totals / max(totals.sum(), 1e-300) * _product(rake_factors(totals, margins))
+    """The shares of the table ``totals``, scaled by :func:`rake_factors`."""
+    codes = [c.ravel() for c in np.indices(totals.shape)]
+    weights = _product(rake_factors(totals.ravel(), codes, margins), codes)
+    return totals / max(totals.sum(), 1e-300) * weights.reshape(totals.shape)
 
 
-def evened_shares(totals: DataFrame, column: str, exponent: float) -> dict[str, float]:
-    """Shares of the values of ``column`` in ``totals.n``, raised to ``exponent`` and scaled to 1.
+def evened_shares(tokens: np.ndarray, exponent: float) -> np.ndarray:
+    """Shares of ``tokens``, raised to ``exponent`` and scaled to 1.
 
-    An exponent of 1 keeps the shares and 0 makes all values equal.  Values
-    below ``LISTED``, and NULL, are added up under ``"*"``.
+    An exponent of 1 keeps the shares and 0 makes all values equal; values
+    without tokens stay at 0.
     """
-    sums = totals.groupBy(F.col(column).alias("value")).agg(F.sum("n").alias("n")).where("n > 0")
-    whole = totals.agg(F.sum("n")).first()[0] or 1
-    share = F.col("n") / F.lit(float(whole))
-    name = F.when((share >= LISTED) & (F.col("value") != OTHERS), F.col("value")).otherwise(OTHERS)
-    raised = sums.groupBy(name.alias("name")).agg(F.sum(F.pow(share, F.lit(exponent))).alias("share")).collect()
-    return {r["name"]: r["share"] / sum(x["share"] for x in raised) for r in raised}
+    raised = np.where(tokens > 0, (tokens / max(tokens.sum(), 1)) ** exponent, 0.0)
+    return raised / max(raised.sum(), 1e-300)
+
+
+def _value(column: str, target: dict[str, float] | float) -> F.Column:
+    """A number for the value of ``column``: its place among listed shares, or a hash."""
+    text = F.col(column).cast("string")
+    if not isinstance(target, dict):
+        return F.xxhash64(text.isNull(), text)
+    places = [F.when(text == v, F.lit(k)) for k, v in enumerate(target) if v != OTHERS]
+    return F.coalesce(*places, F.lit(len(target))).cast("bigint")
+
+
+def _margin(values: np.ndarray, totals: np.ndarray, target: dict[str, float] | float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``values`` in a margin, and the wanted shares there."""
+    if isinstance(target, dict):
+        return values, np.array([0.0 if v == OTHERS else share for v, share in target.items()] + [target.get(OTHERS, 0.0)])
+    names, codes = np.unique(values, return_inverse=True)
+    return codes, evened_shares(np.bincount(codes, totals, len(names)), target)
+
+
+def _weights(totals: np.ndarray, values: list[np.ndarray], targets: list[dict[str, float] | float]) -> np.ndarray:
+    """The weight of each cell; shares given as numbers are met as far as the cells allow."""
+    codes, margins = zip(*(_margin(v, totals, t) for v, t in zip(values, targets)))
+    try:
+        factors = rake_factors(totals, codes, margins)
+    except RuntimeError:
+        if all(isinstance(t, dict) for t in targets):
+            raise
+        factors = rake_factors(totals, codes, margins, [1.0 if isinstance(t, dict) else FIRMNESS for t in targets])
+    return _product(factors, codes)
 
 
 def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str = "text",
@@ -101,7 +132,9 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
     ``targets`` maps columns of ``docs`` to the wanted share of each value;
     ``"*"`` stands for all values not listed, NULL included, and is 0 if
     absent.  A number instead of shares is the exponent of
-    :func:`evened_shares`.  Tokens are words between blanks.  The sample holds
+    :func:`evened_shares`, which gives every value, NULL included, a share of
+    its own.  If no weights meet all those shares together, as when each source
+    has one language, they are met as nearly as possible.  Tokens are words between blanks.  The sample holds
     about ``tokens`` tokens, or as many as the weights allow if that is None or
     too many; cells with up to ``SCARCE`` of all tokens may then miss their
     target.  Adds ``n_tokens``, ``weight`` (raked over original share) and
@@ -109,29 +142,27 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
     others of their cell; rows without an id share one decision.
     """
     counted = docs.withColumn("n_tokens", F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"\S+")).cast("bigint"))
-    by_value = written(counted.groupBy(*[F.col(c).cast("string").alias(f"v{k}") for k, c in enumerate(targets)])
-                       .agg(F.sum("n_tokens").alias("n")), "token-totals")
-    shares = [t if isinstance(t, dict) else evened_shares(by_value, f"v{k}", t) for k, t in enumerate(targets.values())]
-    values = [list(dict.fromkeys([*t, OTHERS])) for t in shares]
-
-    def cell(column: str, listed: list[str]) -> F.Column:
-        return F.when(F.col(column).isin([v for v in listed if v != OTHERS]), F.col(column)).otherwise(OTHERS)
-
-    # As many cells as the targets have combinations, whatever the number of documents.
-    sums = by_value.groupBy(*[cell(f"v{k}", v).alias(f"c{k}") for k, v in enumerate(values)]).agg(F.sum("n")).collect()
-    totals = np.zeros([len(v) for v in values])
-    for *at, n in sums:
-        totals[tuple(v.index(c) for v, c in zip(values, at))] = n
-    factors = rake_factors(totals, [np.array([t.get(v, 0.0) for v in vs]) for t, vs in zip(shares, values)])
-    weights = np.where(totals > 0, _product(factors), 0)
+    names = [f"v{k}" for k in range(len(targets))]
+    values = [_value(c, t) for c, t in targets.items()]
+    # One row per combination of values that occurs, with numbers only.
+    cells = (counted.groupBy(*[v.alias(n) for v, n in zip(values, names)])
+             .agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
+             .withColumn("cell", F.xxhash64(*names)).toArrow())
+    if not cells.num_rows:
+        return counted.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0)})
+    totals = cells["tokens"].to_numpy().astype(float)
+    factors = _weights(totals, [cells[n].to_numpy() for n in names], list(targets.values()))
+    weights = np.where(totals > 0, factors, 0)
     # The scarcest cells are taken whole; the next weight then sets the size of the sample.
-    order = np.argsort(-weights, axis=None)
-    above = np.cumsum(totals.ravel()[order]) - SCARCE * totals.sum()
-    scale = 1 / max(weights.ravel()[order][int(np.argmax(above >= 0))], 1e-300)
+    order = np.argsort(-weights)
+    above = np.cumsum(totals[order]) - SCARCE * totals.sum()
+    scale = 1 / max(weights[order][int(np.argmax(above >= 0))], 1e-300)
     if tokens is not None:
         scale = min(scale, tokens / max(1, (weights * totals).sum()))
-    weight = reduce(mul, (F.element_at(F.create_map(*[F.lit(x) for v, f in zip(vs, fs) for x in (v, float(f))]),
-                                       cell(c, vs)) for c, vs, fs in zip(targets, values, factors)))
+    weighed = written(docs.sparkSession.createDataFrame(pa.table(
+        {"_cell": cells["cell"], "_rows": cells["rows"], "_weight": pa.array(factors)})), "cell-weights")
+    found = lookup(counted.withColumn("_cell", F.xxhash64(*values)), weighed, "_cell", "_rows", id_col)
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (counted.withColumn("weight", weight).withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale))
-            .where(draw < F.col("probability")))
+    return (found.withColumn("weight", F.col("_weight"))
+            .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * float(scale)))
+            .where(draw < F.col("probability")).drop("_cell", "_weight"))

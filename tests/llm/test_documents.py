@@ -245,21 +245,31 @@ def test_mixing_meets_targets(spark):
 
 
 def test_mixing_evens_out_shares(spark):
-    """A source with most tokens shrinks, and rare sources share one weight."""
+    """A source with most tokens shrinks, and rare sources grow."""
     sources = ["big"] * 700 + ["mid"] * 200 + [f"rare{k}" for k in range(99)] + [None]
     docs = spark.createDataFrame([(k, "a b c d", s, None) for k, s in enumerate(sources * 4)],
                                  "doc_id bigint, text string, source string, lang string")
-    totals = docs.groupBy("source").agg(F.sum(F.lit(4)).alias("n"))
-    shares = mixing.evened_shares(totals, "source", 0.5)
     parts_of = {"big": 0.7, "mid": 0.2}
-    parts = {"big": 0.7 ** 0.5, "mid": 0.2 ** 0.5, "*": 100 * 0.001 ** 0.5}
-    assert shares == pytest.approx({k: v / sum(parts.values()) for k, v in parts.items()})
+    shares = mixing.evened_shares(np.array([0.7, 0.2, *[0.001] * 100]) * 16000, 0.5)
+    whole = 0.7 ** 0.5 + 0.2 ** 0.5 + 100 * 0.001 ** 0.5
+    assert shares == pytest.approx(np.array([0.7, 0.2, *[0.001] * 100]) ** 0.5 / whole)
     kept = mixing.mix(docs, {"source": 0.5, "lang": 0.5}).groupBy("source").agg(
         F.count("*").alias("n"), F.max("weight").alias("weight"), F.max("probability").alias("p")).collect()
     for r in kept:
-        assert r.weight == pytest.approx(shares.get(r.source, shares["*"]) / parts_of.get(r.source, 0.1))
+        assert r.weight == pytest.approx(parts_of.get(r.source, 0.001) ** -0.5 / whole)
     assert sum(r.n for r in kept if r.source not in ("big", "mid")) == 400
     for r in kept:
         rows = 4000 * parts_of.get(r.source, 0.001)
         assert abs(r.n - rows * r.p) <= 4 * (rows * r.p * (1 - r.p)) ** 0.5 + 1e-6
     assert mixing.mix(docs.withColumn("text", F.lit("")), {"source": 0.5}).count() == docs.count()
+
+
+def test_each_of_many_small_sources_has_its_own_target(spark):
+    """Three hundred sources below 1 % each, where every fourth has four times the tokens."""
+    rows = [(s * 4 + k, "a b", f"site{s}", f"lang{s % 3}") for s in range(300) for k in range(1 if s % 4 else 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    weight = {r.source: r.weight for r in mixing.mix(docs, {"source": 0.5}).collect()}
+    assert weight["site1"] == pytest.approx(2 * weight["site0"])
+    # Each source has one language, so that both margins cannot be met exactly.
+    both = {r.source: r.weight for r in mixing.mix(docs, {"source": 0.5, "lang": 0.0}).collect()}
+    assert both["site1"] > 1.5 * both["site0"]
