@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import bpe, jobs, line_duplicates, mixing, near_duplicates, personal_data, quality, toxicity
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 
@@ -77,6 +78,12 @@ def test_near_duplicates_of_nothing_and_of_repeated_ids(spark):
     assert got[1:] == [(4, 4), (4, 4), (5, 4)]
 
 
+def test_documents_without_an_id_stay_in_the_corpus(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (None, "a b"), (None, "c d")], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a b"), (0, "c d"), (1, "a b")]
+
+
 def test_a_large_group_of_near_copies_is_one_group(spark):
     rng = random.Random(8)
     base, texts = words(rng, 150).split(" "), []
