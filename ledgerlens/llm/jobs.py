@@ -1,7 +1,7 @@
 """Jobs that run the corpus operators over a folder of tables.
 
 Each takes (spark, tables_dir) and reads whole tables: ``documents``,
-``labels``, ``pages`` and ``embeddings``.
+``labels``, ``pages``, ``embeddings`` and ``benchmark``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, line_duplicates, mixing, nearest, personal_data, quality, toxicity, warc
 from ledgerlens.llm.embedding_duplicates import embedding_duplicate_groups
+from ledgerlens.llm.lexical_search import best_documents
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.session import scratch_dir
 
@@ -128,3 +129,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links and group of near-duplicates with the same label."""
     return embedding_duplicate_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item, to look for leaked tests."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
