@@ -15,6 +15,7 @@ from ledgerlens.llm import bpe, line_duplicates, mixing, nearest, personal_data,
 from ledgerlens.llm.embedding_duplicates import embedding_duplicate_groups
 from ledgerlens.llm.lexical_search import best_documents
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.repeated_passages import without_repeated_passages
 from ledgerlens.session import scratch_dir
 
 #: Exponent that evens out the shares of sources, languages and topics: large ones shrink,
@@ -134,3 +135,9 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_like_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that share the most telling terms with each benchmark item, to look for leaked tests."""
     return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes or more that appeared earlier."""
+    left = without_repeated_passages(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
