@@ -8,6 +8,7 @@ for anything that renders timestamps.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -100,6 +101,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them once the JVM has collected the plans they belong to, which a large
+    heap may put off until the disks are full.  Call it between the steps of a long job,
+    after their results are written.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
 
