@@ -30,7 +30,7 @@ from ledgerlens.llm.arrow import numbers, runs
 from ledgerlens.llm.near_duplicates import written
 from ledgerlens.llm.words import _BASE, _UNBASE, _powers, mix
 from ledgerlens.operators.lookup import lookup
-from ledgerlens.session import scratch_dir
+from ledgerlens.session import free_shuffle_files, scratch_dir
 
 GRAM = 24
 #: Bytes of text that are hashed at a time.
@@ -158,12 +158,13 @@ class SuffixFamily:
             (n, older), (m, newer) = self.levels[-2:]
             self.levels[-2:] = [(n + m, written(older.union(newer), "level"))]
         batch = _suffixes(texts, self.length).withColumn("fresh", F.lit(True))
-        columns = batch.columns
+        older = [F.lit(0).cast("bigint").alias(c) for c in ("id", "row", "first", "last")]
         for _, level in self.levels:
-            batch = batch.union(level.withColumns({"known": F.lit(False), "fresh": F.lit(False)}).select(*columns))
+            batch = batch.union(level.select("gram", "block", *older, F.lit(False), F.lit(False)))
         earlier = F.row_number().over(Window.partitionBy("gram", "block").orderBy("fresh", "id", "row", "first"))
         scanned = written(batch.withColumn("repeats", F.col("known") | (earlier > 1)).where("fresh").select(
             "gram", "block", "id", "row", "first", "last", "repeats"), "batch")
+        free_shuffle_files(texts.sparkSession)
         level = scanned.where("not repeats").drop("repeats")
         self.levels.append((level.count(), level))
         return scanned.where("repeats").select("row", "first", "last")
@@ -283,12 +284,14 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, batches: int =
                          F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = _bucketed(source.withColumn("row", F.monotonically_increasing_id()), max(8, -(-size // BUCKET_BYTES)))
+    free_shuffle_files(docs.sparkSession)
     borders = texts.approxQuantile("id", [k / batches for k in range(1, batches)], 0.01) if size else []
     borders = [-float("inf"), *sorted(set(borders)), float("inf")]
     family = SuffixFamily(length)
     found = [family.add(texts.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi))))
              for lo, hi in zip(borders, borders[1:])]
     blocks = written(_blocks(family.open_suffixes(), texts, length), "blocks")
+    free_shuffle_files(docs.sparkSession)
     repeated = reduce(DataFrame.union, [*found, _repeated_windows(blocks, length)])
     spans = repeated.groupBy("row").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
