@@ -30,7 +30,7 @@ from ledgerlens.llm.arrow import numbers, runs
 from ledgerlens.llm.near_duplicates import written
 from ledgerlens.llm.words import _BASE, _UNBASE, _powers, mix
 from ledgerlens.operators.lookup import lookup
-from ledgerlens.session import free_shuffle_files, scratch_dir
+from ledgerlens.session import free_shuffle_files, scratch_dir, shuffle_width
 
 GRAM = 24
 #: Bytes of text that are hashed at a time.
@@ -283,14 +283,19 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, batches: int =
     source = docs.select(F.col(id_col).alias("given"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(2 ** 63 - 1)).alias("id"),
                          F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = _bucketed(source.withColumn("row", F.monotonically_increasing_id()), max(8, -(-size // BUCKET_BYTES)))
+    buckets = max(8, -(-size // BUCKET_BYTES))
+    texts = _bucketed(source.withColumn("row", F.monotonically_increasing_id()), buckets)
     free_shuffle_files(docs.sparkSession)
     borders = texts.approxQuantile("id", [k / batches for k in range(1, batches)], 0.01) if size else []
     borders = [-float("inf"), *sorted(set(borders)), float("inf")]
     family = SuffixFamily(length)
     found = [family.add(texts.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi))))
              for lo, hi in zip(borders, borders[1:])]
-    blocks = written(_blocks(family.open_suffixes(), texts, length), "blocks")
+    found_open = written(family.open_suffixes(), "open")
+    free_shuffle_files(docs.sparkSession)
+    # As many partitions as buckets, or Spark would move the texts after all.
+    with shuffle_width(docs.sparkSession, buckets):
+        blocks = written(_blocks(found_open, texts, length), "blocks")
     free_shuffle_files(docs.sparkSession)
     repeated = reduce(DataFrame.union, [*found, _repeated_windows(blocks, length)])
     spans = repeated.groupBy("row").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
