@@ -2,7 +2,7 @@
 
 from ledgerlens.sources.tables import (
     TABLES, read_table, read_transactions, read_blocks, read_contracts,
-    read_scam_reports, read_export_lines,
+    read_scam_reports, read_export_lines, read_receipts,
 )
 
 from ledgerlens.sources.lines import (
@@ -14,5 +14,5 @@ __all__ = [
     "read_text_lines", "read_transaction_text", "read_contract_text", "read_block_text",
     "read_scam_text", "route_records", "union_inputs",
     "TABLES", "read_table", "read_transactions", "read_blocks",
-    "read_contracts", "read_scam_reports", "read_export_lines",
+    "read_contracts", "read_scam_reports", "read_export_lines", "read_receipts",
 ]

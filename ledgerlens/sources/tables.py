@@ -60,12 +60,19 @@ EXPORT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+RECEIPTS = T.StructType([
+    T.StructField("tx_hash", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("gas_used", T.LongType()),
+])
+
 TABLES = {
     "ledger_tx": TRANSACTIONS,
     "ledger_blocks": BLOCKS,
     "ledger_contracts": CONTRACTS,
     "scam_reports": SCAM_REPORTS,
     "export_lines": EXPORT_LINES,
+    "ledger_receipts": RECEIPTS,
 }
 
 
@@ -96,3 +103,7 @@ def read_scam_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
+
+
+def read_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ledger_receipts")
