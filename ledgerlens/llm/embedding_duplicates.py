@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_duplicates import written
-from ledgerlens.llm.vectors import groups, matrix_of, rotation, usable
+from ledgerlens.llm.vectors import by_length, groups, matrix_of, rotation, usable
 from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.lookup import lookup
 
@@ -118,8 +119,14 @@ def embedding_duplicate_groups(table: DataFrame, id_col: str = "vec_id", vector_
     Returns ``id_col``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links) and ``kept`` (whether
     that is the vector itself), one row per row of ``table``.  Rows with a NULL
-    label, or a vector that is NULL, zero or not finite, link with nothing.
+    label, or a vector that is NULL, zero or not finite, link with nothing, and
+    vectors of different lengths do not link.
     """
+    return reduce(DataFrame.union, [_groups(rows, id_col, vector_col, label_col, threshold)
+                                    for rows, in by_length(vector_col, table)])
+
+
+def _groups(table: DataFrame, id_col: str, vector_col: str, label_col: str, threshold: float) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

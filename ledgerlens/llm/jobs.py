@@ -21,7 +21,7 @@ from ledgerlens.session import scratch_dir
 #: Exponent that evens out the shares of sources, languages and topics: large ones shrink,
 #: rare ones grow, and most of the corpus stays.
 BALANCE: mixing.Targets = {"source": 0.7, "lang": 0.7, "topic": 0.7}
-#: Time of the first capture; pages carry none, so they count as one second apart in id order.
+#: Time of the first capture; pages carry none, so their ids stand for seconds, up to 34 years of them.
 CRAWL_START = 1_700_000_000
 
 
@@ -50,11 +50,21 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, tables_dir, "documents"))
 
 
-def _learnable(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents that models may learn from."""
-    labels = _table(spark, tables_dir, "labels").where(~held_out() & F.col(label).isNotNull())
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return docs.join(labels.select("doc_id", F.col(label).alias("label")), "doc_id").select("text", "label")
+def _drawn(ids: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the documents in ``ids``, chosen by the hash of their id; all if there are fewer."""
+    share = min(1.0, rows / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+
+
+def _learnable(spark: SparkSession, tables_dir: str, label: str, rows: int, values: tuple[int, ...] = (0, 1)) -> DataFrame:
+    """``text`` and ``label`` of about ``rows`` documents of each label that models may learn from.
+
+    The ids are drawn first, so only the texts in use are fetched.
+    """
+    labels = _table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
+    drawn = [_drawn(labels.where(F.col("label") == value), rows) for value in values]
+    chosen = drawn[0] if len(drawn) == 1 else drawn[0].union(drawn[1])
+    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def _predicted(scores: DataFrame, least: float) -> DataFrame:
@@ -64,16 +74,21 @@ def _predicted(scores: DataFrame, least: float) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document, by a model that has not seen the held-out third."""
-    model = toxicity.learn(_learnable(spark, tables_dir, "toxic"))
+    model = toxicity.learn(_learnable(spark, tables_dir, "toxic", toxicity.ROWS_PER_LABEL))
     return _predicted(toxicity.score(_table(spark, tables_dir, "documents"), model), 0.7)
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
-    """Fit the quality model to trusted good documents and to documents without a label."""
-    docs = _table(spark, tables_dir, "documents").where(~held_out())
-    labels = _table(spark, tables_dir, "labels").select("doc_id")
-    return quality.learn(_learnable(spark, tables_dir, "quality").where("label = 1"),
-                         docs.select("doc_id", "text").join(labels, "doc_id", "left_anti"))
+    """Fit the quality model to trusted good documents and to documents without a label.
+
+    If every document has a label, all that may be learnt from stand for the web text.
+    """
+    docs = _table(spark, tables_dir, "documents").where(~held_out()).select("doc_id", "text")
+    web = _drawn(docs.select("doc_id").join(_table(spark, tables_dir, "labels"), "doc_id", "left_anti"), quality.WEB_ROWS)
+    if web.isEmpty():
+        web = _drawn(docs.select("doc_id"), quality.WEB_ROWS)
+    return quality.learn(_learnable(spark, tables_dir, "quality", quality.TRUSTED_ROWS, (1,)),
+                         docs.join(F.broadcast(web), "doc_id", "left_semi"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +133,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages as WARC files and report what their merged index says of each."""
-    time = F.timestamp_seconds(F.lit(CRAWL_START) + F.col("page_id"))
+    time = F.timestamp_seconds(F.lit(CRAWL_START) + F.pmod("page_id", F.lit(1 << 30)))
     pages = _table(spark, tables_dir, "pages").withColumn(
         "captured_at", F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
     folder = scratch_dir(spark, "warc") + "/archives"

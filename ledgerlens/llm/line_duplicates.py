@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_duplicates import written
-from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.lookup import lookup
+from ledgerlens.session import cut_lineage
 
 #: Lengths of beginnings and endings that are compared before a pair is formed.
 _ENDS = (16, 32, 64, 96, 128, 160, 192, 224)
@@ -162,11 +162,12 @@ def _wanted(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return likely.join(keys, "key", "left_semi")
 
 
-def similar_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
+def similar_lines(lines: DataFrame, edits: int = 1, same_numbers: bool = False) -> DataFrame:
     """Pairs (a, b) of keys of different lines at most ``edits`` edits apart.
 
     ``lines`` has ``key`` (a well-mixed hash that identifies the text) and ``line``, of
-    at least ``edits`` + 1 characters; repeated rows are harmless.
+    at least ``edits`` + 1 characters; repeated rows are harmless.  With ``same_numbers``
+    lines that hold different numbers are not similar.
     """
     line, length = F.col("line"), F.length("line")
     begin, end = _ends(line, length)
@@ -189,22 +190,51 @@ def similar_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
     texts = written(_wanted(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
                     .select("key", "line").dropDuplicates(["key"]), "line-texts")
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    if same_numbers:
+        held = lambda c: F.regexp_extract_all(c, F.lit(r"(?<![\p{L}0-9])[0-9]+"), F.lit(0))
+        both = both.where(held("x") == held("y"))
     distance = _let(_differing_parts(F.col("x"), F.col("y"), edits),
                     lambda s: edit_distance_within(s["x"], s["y"], edits))
     return both.where((F.abs(F.length("x") - F.length("y")) <= edits) & (distance <= edits)).select("a", "b")
 
 
+def _removed(pairs: DataFrame, seen: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``key`` of the lines that are similar to an earlier one which itself stays.
+
+    In each round a line that no earlier one resembles stays, and those that resemble it
+    go.  Lines that resembled only those that went are judged in the next round.
+    """
+    first = seen.select("key", "first")
+    both = pairs.join(first.toDF("a", "fa"), "a").join(first.toDF("b", "fb"), "b")
+    ahead = F.struct("fa", "a") < F.struct("fb", "b")
+    edges = cut_lineage(both.select(F.when(ahead, F.col("a")).otherwise(F.col("b")).alias("early"),
+                                    F.when(ahead, F.col("b")).otherwise(F.col("a")).alias("late")).distinct())
+    gone = edges.select(F.col("late").alias("key")).limit(0)
+    for _ in range(max_rounds):
+        if edges.isEmpty():
+            return gone
+        stays = edges.select("early").distinct().join(edges.select(F.col("late").alias("early")), "early", "left_anti")
+        goes = cut_lineage(edges.join(stays, "early", "left_semi").select(F.col("late").alias("key")).distinct())
+        gone = cut_lineage(gone.union(goes))
+        edges = cut_lineage(edges.join(stays, "early", "left_anti").join(goes.toDF("early"), "early", "left_anti")
+                            .join(goes.toDF("late"), "late", "left_anti").select("early", "late"))
+    raise RuntimeError(f"similar lines are still undecided after {max_rounds} rounds")
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1,
-                          least_chars: int = 20) -> DataFrame:
+                          least_chars: int = 20, count_col: str | None = "removed_lines") -> DataFrame:
     """Remove every line that repeats an earlier one with at most ``edits`` edits.
 
     Earlier means in a document with a smaller id, or higher up in the same.
-    Similarity is transitive: of each group of linked lines the first stays.
+    A line goes only if it resembles one that stays, so a chain of small changes
+    does not take lines that differ much.  Lines with different numbers are never
+    taken for each other.
     Lines with fewer than ``least_chars`` characters are structure and stay.
     A document in which nothing else would remain is left whole, because
     copies of documents are not a matter of lines.
 
-    Returns all rows and columns of ``docs`` and ``removed_lines``.  Texts that
+    Returns all rows and columns of ``docs`` and ``count_col``, the number of lines
+    removed, which takes the place of a column of that name; NULL leaves it out.  Texts that
     are NULL or empty, and rows without an id, stay as they are.  Rows that
     share an id are treated alike: a line place repeated in one goes in all.
     """
@@ -213,14 +243,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.length("line") >= max(least_chars, edits + 1)).withColumn("key", F.xxhash64("line"))
     placed = lines.select("key", F.struct("_doc", "place").alias("at"))
     seen = written(placed.groupBy("key").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")), "lines")
-    groups = connected_components(similar_lines(lines.select("key", "line"), edits).toDF("u", "v"))
-    linked = seen.join(groups.withColumnRenamed("node", "key"), "key")
-    firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    similar = _removed(similar_lines(lines.select("key", "line"), edits, same_numbers=True), seen)
     # Only lines that occur again, or that resemble another, can go.
-    repeated = written(seen.where("n > 1").join(groups.select(F.col("node").alias("key")), "key", "left_anti")
-                       .select("key", "first", "n")
-                       .union(linked.join(firsts, "component").select("key", "group_first", "n")), "repeated-lines")
-    gone = lookup(placed, repeated, "key", "n", "at", "inner").where(F.col("at") != F.col("first"))
+    repeated = written(seen.join(similar.withColumn("similar", F.lit(True)), "key", "left").where("n > 1 or similar")
+                       .select("key", F.when(F.col("similar").isNull(), F.col("first")).alias("first"), "n"), "repeated-lines")
+    gone = lookup(placed, repeated, "key", "n", "at", "inner").where(
+        F.col("first").isNull() | (F.col("at") != F.col("first")))
     # A bit for each removed line, 64 to a number, so that long documents stay small.
     word, bit = F.floor(F.col("at.place") / 64).cast("int"), (F.col("at.place") % 64).cast("int")
     words = gone.groupBy(F.col("at._doc").alias("_doc"), word.alias("word")).agg(
@@ -238,6 +266,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "_left", F.when(F.col("_dense").isNotNull(), F.filter(parts, stays)))
     text = F.array_join("_left", "\n")
     changed = F.col("_left").isNotNull() & (F.trim(F.translate(text, "\r\n\t", "   ")) != "")
-    return left.select(*[F.when(changed, text).otherwise(F.col(c)).alias(c) if c == text_col else docs[c]
-                         for c in docs.columns],
-                       F.when(changed, F.size(parts) - F.size("_left")).otherwise(0).alias("removed_lines"))
+    columns = [F.when(changed, text).otherwise(F.col(c)).alias(c) if c == text_col else docs[c]
+               for c in docs.columns if c != count_col]
+    if count_col:
+        columns.append(F.when(changed, F.size(parts) - F.size("_left")).otherwise(0).alias(count_col))
+    return left.select(*columns)

@@ -139,7 +139,7 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
     too many; cells with up to ``SCARCE`` of all tokens may then miss their
     target.  Adds ``n_tokens``, ``weight`` (raked over original share) and
     ``probability`` to the kept rows.  Documents without words are kept like
-    others of their cell; rows without an id share one decision.
+    others of their cell; rows without an id are drawn by their text.
     """
     counted = docs.withColumn("n_tokens", F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"\S+")).cast("bigint"))
     names = [f"v{k}" for k in range(len(targets))]
@@ -162,7 +162,8 @@ def mix(docs: DataFrame, targets: Targets, id_col: str = "doc_id", text_col: str
     weighed = written(docs.sparkSession.createDataFrame(pa.table(
         {"_cell": cells["cell"], "_rows": cells["rows"], "_weight": pa.array(factors)})), "cell-weights")
     found = lookup(counted.withColumn("_cell", F.xxhash64(*values)), weighed, "_cell", "_rows", id_col)
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    own = F.when(F.col(id_col).isNull(), F.xxhash64(text_col, F.lit(seed))).otherwise(F.xxhash64(id_col, F.lit(seed)))
+    draw = F.pmod(own, F.lit(1 << 40)) / float(1 << 40)
     return (found.withColumn("weight", F.col("_weight"))
             .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * float(scale)))
             .where(draw < F.col("probability")).drop("_cell", "_weight"))

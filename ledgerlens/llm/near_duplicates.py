@@ -43,6 +43,8 @@ BLOCK_ROWS = 1024
 #: Children that a set enters at each branching below the root.
 BRANCHES = 2
 MAX_DEPTH = 4
+#: A token parts a node if no child keeps more than this share of it.
+PARTED = 0.5
 #: Estimates scatter by about 0.027 around the similarity; candidates may lie
 #: four times that below the threshold.
 MARGIN = 0.11
@@ -78,23 +80,28 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id bigint, n_shingles bigint, digest binary, signature binary")
 
 
-def _token(i) -> F.Column:
-    return F.substring("signature", (i * 4 + 1).cast("int"), F.lit(4))
+def _token(depth: int, branch: int) -> F.Column:
+    """The token that a node at ``depth`` has chosen for one of its branchings."""
+    place = F.pmod(F.xxhash64("node", F.lit(depth), F.lit(branch)), F.lit(TOKENS))
+    return F.substring("signature", (place * 4 + 1).cast("int"), F.lit(4))
 
 
-def _children(rows: DataFrame, depth: int) -> DataFrame:
-    """The nodes that each set enters below ``node``; the node chooses the tokens."""
-    branches = 1 if depth == 0 else BRANCHES
-    chosen = F.pmod(F.xxhash64("node", F.lit(depth), "branch"), F.lit(TOKENS))
-    return (rows.withColumn("branch", F.explode(F.array(*map(F.lit, range(branches)))))
-            .select(F.xxhash64("node", F.lit(depth), "branch", _token(chosen)).alias("node"), "id"))
+def _children(rows: DataFrame, depth: int, tokens: list[str]) -> DataFrame:
+    """(node, id): the nodes that each set enters below its ``node``, one for each token."""
+    below = [F.xxhash64("node", F.lit(depth), F.lit(branch), F.col(token)) for branch, token in enumerate(tokens)]
+    return rows.select(F.explode(F.array(*below)).alias("node"), "id")
 
 
 def _leaves(sets: DataFrame) -> DataFrame:
-    """(node, id, size, first) of the nodes that branch no further and have two sets or more."""
+    """(node, id, size, first) of the nodes that branch no further and have two sets or more.
+
+    Sets that are nearly the same share nearly every token, so branching would only copy
+    them.  A node whose token leaves more than ``PARTED`` of it together stays as it is.
+    """
     roots = sets.select("id", "signature", F.explode(F.array(*[F.lit(t).cast("bigint") for t in range(TREES)]))
                         .alias("node"))
-    rows, leaves = _children(roots, 0), []
+    rows, leaves = _children(roots.withColumn("t0", _token(0, 0)), 0, ["t0"]), []
+    tokens = [f"t{branch}" for branch in range(BRANCHES)]
     for depth in range(1, MAX_DEPTH + 1):
         nodes = written(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
                          .where("n > 1").withColumn("size", F.col("n")), "nodes")
@@ -104,7 +111,13 @@ def _leaves(sets: DataFrame) -> DataFrame:
             leaves.append(shared)
             break
         leaves.append(shared.where(F.col("size") <= SMALL_NODE))
-        rows = _children(large.select("node", "id").join(sets.select("id", "signature"), "id"), depth)
+        chosen = written(large.join(sets.select("id", "signature"), "id").select(
+            "node", "id", "size", "first", *[_token(depth, branch).alias(t) for branch, t in enumerate(tokens)]), "chosen")
+        largest = chosen.groupBy("node", "t0").agg(F.count(F.lit(1)).alias("c")).groupBy("node").agg(
+            F.sum("c").alias("n"), (F.max("c") > PARTED * F.sum("c")).alias("stuck"))
+        judged = written(lookup(chosen, written(largest, "parted"), "node", "n", "id", "inner"), "judged")
+        leaves.append(judged.where("stuck").select(*shared.columns))
+        rows = _children(judged.where("not stuck"), depth, tokens)
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
@@ -125,14 +138,25 @@ def _dealt(leaves: DataFrame) -> DataFrame:
             .union(dealt.select("node", F.col("first").alias("id")).distinct()))
 
 
-def _met(leaves: DataFrame) -> DataFrame:
-    """(node, id) in which all sets of a node meet, those of large nodes as pairs of blocks."""
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    placed = leaves.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    # Two blocks that meet also compare their own sets, so only a single block stays alone.
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
-    return placed.withColumn("other", F.explode(others)).select(
-        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id")
+def _met(rows: DataFrame) -> DataFrame:
+    """(node, id) in which all sets of a node meet that lie in different groups.
+
+    ``rows`` has the node's size ``all``, and the group ``main`` that most of it, ``most``
+    sets, belong to.  Those need not meet each other, so their blocks meet the others' only.
+    """
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK_ROWS), F.lit(1)).cast("int")
+    mains, others = blocks(F.col("most")), blocks(F.col("all") - F.col("most"))
+    placed = rows.withColumns({"mains": mains, "others": others, "in_main": F.col("component") == F.col("main")})
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("in_main"), F.col("mains")).otherwise(
+        F.col("others"))).cast("int"))
+    cell = lambda kind, a, b: F.xxhash64("node", F.lit(kind), a, b)
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    across = F.when(F.col("in_main"), F.transform(every("others"), lambda k: cell(0, k, F.col("own")))).otherwise(
+        F.transform(every("mains"), lambda k: cell(0, F.col("own"), k)))
+    among = F.when(~F.col("in_main"), F.transform(F.filter(every("others"), lambda k: k != F.col("own")),
+                                                  lambda k: cell(1, F.least(k, F.col("own")), F.greatest(k, F.col("own")))))
+    cells = F.concat(across, F.coalesce(among, F.array().cast("array<bigint>")))
+    return placed.select(F.explode(cells).alias("node"), "id", "component")
 
 
 def _alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -246,11 +270,12 @@ def _undecided(leaves: DataFrame, grouped: DataFrame, threshold: float) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names or none)),
                                               pa.array(np.concatenate(members or none))], ["cluster", "id"])
 
-    placed = leaves.join(grouped.select("id", "component"), "id")
-    nodes = written(placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
-                                               F.max("component").alias("high"))
-                    .where("low != high").select("node", "n"), "nodes")
-    rows = _met(lookup(leaves, nodes, "node", "n", "id", "inner")).join(grouped, "id").repartition("node")
+    placed = written(leaves.select("node", "id").join(grouped.select("id", "component"), "id"), "placed")
+    nodes = written(placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("c")).groupBy("node").agg(
+        F.sum("c").alias("n"), F.max("c").alias("most"), F.max_by("component", F.struct("c", "component")).alias("main"))
+        .where("most < n").withColumn("all", F.col("n")), "nodes")
+    met = _met(lookup(placed, nodes, "node", "n", "id", "inner"))
+    rows = met.join(grouped.select("id", "signature"), "id").repartition("node")
     return rows.sortWithinPartitions("node", "id").mapInArrow(compare, "cluster bigint, id bigint").distinct()
 
 

@@ -11,13 +11,14 @@ the best of all shards are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.vectors import groups, matrix_of, usable
+from ledgerlens.llm.vectors import by_length, groups, matrix_of, usable
 
 TREES = 24
 BITS = 24
@@ -70,8 +71,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, id_col
     to the smaller id; all rows if there are fewer than ``k``.  At least
     ``share`` of each shard, and 200 rows per neighbour, is compared exactly,
     which sets recall: vectors without any structure need 0.4 for nine in ten.  Rows whose vector
-    has no direction (NULL, zero, not finite) take no part.
+    has no direction (NULL, zero, not finite) take no part.  Vectors of different
+    lengths are searched apart.
     """
+    parts = [_nearest(rows, asked, k, id_col, vector_col, share) for rows, asked in by_length(vector_col, table, queries)]
+    return reduce(DataFrame.union, parts)
+
+
+def _nearest(table: DataFrame, queries: DataFrame, k: int, id_col: str, vector_col: str, share: float) -> DataFrame:
     rows, asked = usable(table, id_col, vector_col), usable(queries, id_col, vector_col)
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))

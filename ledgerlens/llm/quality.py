@@ -87,7 +87,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _sample(texts: DataFrame, rows: int) -> np.ndarray:
-    """Style of at most about ``rows`` texts, chosen by the hash of the text."""
+    """Style of at most about ``rows`` texts, chosen by row, so that copies are no cluster."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +96,7 @@ def _sample(texts: DataFrame, rows: int) -> np.ndarray:
 
     texts = texts.where("text is not null").select("text")
     share = min(1.0, rows / max(1, texts.count()))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = texts.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) < share * (1 << 20))
     found = sorted(tuple(r["style"]) for r in chosen.mapInArrow(measure, "style array<double>").collect())
     return np.array(found).reshape(-1, len(STYLE))
 

@@ -62,7 +62,7 @@ def _sample(labelled: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
     share = F.lit(0.0)
     for label, n in sizes.items():
         share = F.when(F.col("label") == label, min(1.0, ROWS_PER_LABEL / n)).otherwise(share)
-    dealt = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) / float(1 << 20)
     rows = labelled.where(dealt < share).select("text", "label").mapInArrow(
         distinct, "label int, slots binary").collect()
     rows.sort(key=lambda r: (r["label"], bytes(r["slots"])))

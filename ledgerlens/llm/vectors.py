@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.arrow import numbers, runs
 
 
+def by_length(vector_col: str, *tables: DataFrame) -> list[tuple[DataFrame, ...]]:
+    """The tables cut by the length of their vectors; only vectors of one length are comparable.
+
+    Rows without a vector come together.  The lengths are those of the first table.
+    """
+    length = F.coalesce(F.size(vector_col), F.lit(-1))
+    lengths = [r[0] for r in tables[0].select(length.alias("n")).distinct().orderBy("n").collect()]
+    return [tuple(t.where(length == n) for t in tables) for n in lengths] if len(lengths) > 1 else [tables]
+
+
 def usable(table: DataFrame, id_col: str, vector_col: str, *others: str) -> DataFrame:
     """(id, vector, others) for rows with an id and a vector that has a direction.
 

@@ -52,18 +52,21 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
     ``pages`` has ``page_id``, ``url``, ``html`` and ``captured_at`` (WARC
     date text).  Among equal payloads of at least ``least_revisit_bytes`` the
     page with the smallest id is the response and the others revisit it.  A
-    NULL payload is empty; a NULL url leaves its header out.
+    NULL payload is empty; a NULL url leaves its header out.  Repeated pages are
+    records of their own.  A page without an id is always a response, as no other
+    record could name it.
     """
     pages = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumns({"digest": sha1_base32("html"), "bytes": F.octet_length("html").cast("bigint")})
-    slim = pages.select("page_id", "digest", "bytes")
+    slim = pages.where("page_id is not null").select("page_id", "digest", "bytes")
     firsts = written(slim.where(F.col("bytes") >= least_revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "payloads")
     types = lookup(slim, firsts, "digest", "n", "page_id").select("page_id", "digest", "first_id").distinct()
-    archives = max(1, -(-(slim.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES))
+    archives = max(1, -(-(pages.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES))
     typed = (pages.repartition(archives, "page_id", "digest")
-             .join(types.repartition(archives, "page_id", "digest").hint("shuffle_hash"), ["page_id", "digest"]))
-    revisit = F.col("first_id") != F.col("page_id")
+             .join(types.repartition(archives, "page_id", "digest").hint("shuffle_hash"), ["page_id", "digest"])
+             .unionByName(pages.where("page_id is null"), allowMissingColumns=True))
+    revisit = F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False))
     payload = F.when(revisit, "").otherwise(F.col("html"))
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
@@ -104,6 +107,10 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield headers, stream.read(int(headers["content-length"]))
 
 
+#: Sorts pages without an id before all others while the index is merged.
+NO_ID = -2 ** 63
+
+
 def _entry(headers: dict[str, str], content: bytes) -> tuple:
     number = lambda name: int(re.sub(r"\D*(-?\d+)>?$", r"\1", headers[name])) if name in headers else None
     size, digest = int(headers["payload-length"]), headers["warc-payload-digest"].removeprefix("sha1:")
@@ -112,7 +119,8 @@ def _entry(headers: dict[str, str], content: bytes) -> tuple:
         if found != digest:
             raise ValueError(f"payload of {headers['warc-record-id']} does not match its digest")
     url = headers.get("warc-target-uri")
-    return (url_key(url), headers["warc-date"], number("warc-record-id"), url, headers["warc-type"], size, digest,
+    page = number("warc-record-id")
+    return (url_key(url), headers["warc-date"], NO_ID if page is None else page, url, headers["warc-type"], size, digest,
             number("warc-refers-to"))
 
 
@@ -205,7 +213,7 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     placed = runs.mapInArrow(
         cut, f"place bigint, run bigint, part bigint, entries array<struct<{_struct(ENTRY)}>>")
     return (placed.repartitionByRange(ranges, "place").sortWithinPartitions("place", "run", "part")
-            .mapInArrow(merge, ENTRY))
+            .mapInArrow(merge, ENTRY).withColumn("page_id", F.nullif("page_id", F.lit(NO_ID))))
 
 
 def _struct(columns: str) -> str:

@@ -184,6 +184,44 @@ def test_repeated_lines_go_and_whole_copies_stay(spark):
     assert line_duplicates.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_numbered_lines_and_chains_of_small_changes(spark):
+    numbered = [f"Net revenue of shop number {k:03}" for k in range(300)]
+    word = "abcdefghijklmnopqrstuvwxyz"
+    chain = [word[:k].upper() + word[k:] for k in range(5)]  # each one letter from the next
+    docs = table(spark, ["\n".join(numbered), "\n".join([numbered[7], *chain])])
+    got = {r.doc_id: r.text for r in line_duplicates.remove_repeated_lines(docs).collect()}
+    assert got == {0: "\n".join(numbered), 1: "\n".join([chain[0], chain[2], chain[4]])}
+
+
+def test_samples_stay_bounded_with_many_equal_texts(spark):
+    # Made-up labelled texts: nearly all are copies of one.
+    rows = spark.range(40_000).select(F.lit("the same nice words again").alias("text"), F.lit(0).alias("label")).union(
+        spark.range(50).select(F.concat(F.lit("foul words number "), "id"), F.lit(1)))
+    found, labels = toxicity._sample(rows)
+    assert 3000 < (labels == 0).sum() < 5000 and (labels == 1).sum() == 50
+    assert 7000 < len(quality._sample(rows, 8000)) < 9000
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(1000).select(F.lit(None).cast("bigint").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+                                    F.when(F.col("id") < 900, "a").otherwise("b").alias("source"))
+    kept = mixing.mix(docs, {"source": {"a": 0.5, "b": 0.5}}).groupBy("source").count().collect()
+    kept = {r["source"]: r["count"] for r in kept}
+    assert kept["b"] == 100 and 60 < kept["a"] < 150
+
+
+def test_pipeline_stages_keep_columns_and_one_row_of_each_id(spark):
+    schema = "doc_id bigint, text string, lang string, source string, score string, weight string, topic int, removed_lines int"
+    text = "some line that is long enough to count\nanother line that is long enough too"
+    docs = spark.createDataFrame([(1, text, "en", "s", "mine", "w", 4, 5), (1, text, "en", "s", "mine", "w", 4, 5),
+                                  (2, "other words", None, None, "mine", "w", 4, 5)], schema)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.balance_sources):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert {tuple(r)[4:] for r in out.collect()} == {("mine", "w", 4, 5)}
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 2]
+
+
 def test_tokens_equal_the_tokenizers_library(spark, documents):
     path = jobs.vocabulary_path()
     reference = Tokenizer.from_file(path)

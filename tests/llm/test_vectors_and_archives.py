@@ -102,3 +102,23 @@ def test_loser_tree_merges_sorted_lists():
     for n in (0, 1, 2, 3, 7, 16):
         lists = [sorted((rng.randrange(50), 0, 0, k) for _ in range(rng.randrange(9))) for k in range(n)]
         assert list(warc.LoserTree(lists)) == sorted(x for part in lists for x in part)
+
+
+def test_vectors_of_each_length_meet_their_own(spark):
+    rows = [(k, [1.0, k / 100] if k % 3 else [1.0, k / 100, 2.0], 0, "x", None) for k in range(12)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    near = nearest_neighbours(table, table.where("vec_id in (0, 1)"), k=20).collect()
+    assert {q: sorted(r.vec_id for r in near if r.query_id == q) for q in (0, 1)} == {
+        0: [3, 6, 9], 1: [2, 4, 5, 7, 8, 10, 11]}
+    groups = {r.vec_id: r.component_id for r in embedding_duplicate_groups(table).collect()}
+    assert groups == {k: 1 if k % 3 else 0 for k in range(12)}
+
+
+def test_pages_without_an_id_large_ids_and_repeated_pages_are_archived(spark):
+    rows = [(2 ** 62, "http://a.example/", "same"), (None, None, "same"), (None, None, "same"), (5, None, "other"), (5, None, "other")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn(
+        "captured_at", F.lit("2024-01-01T00:00:00Z"))
+    folder = scratch_dir(spark, "odd-pages") + "/archives"
+    warc.write_archives(pages, folder)
+    got = sorted(((r.page_id, r.record_type) for r in warc.capture_history(spark, folder).collect()), key=str)
+    assert got == [(2 ** 62, "response"), (5, "response"), (5, "response"), (None, "response"), (None, "response")]
