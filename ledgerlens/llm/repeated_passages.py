@@ -156,21 +156,21 @@ class SuffixFamily:
         """
         while len(self.levels) > 1 and self.levels[-2][0] <= 2 * self.levels[-1][0]:
             (n, older), (m, newer) = self.levels[-2:]
-            self.levels[-2:] = [(n + m, written(older.union(newer), "level"))]
+            self.levels[-2:] = [(n + m, written(older.union(newer), "level", "zstd"))]
         batch = _suffixes(texts, self.length).withColumn("fresh", F.lit(True))
         older = [F.lit(0).cast("bigint").alias(c) for c in ("id", "row", "first", "last")]
         for _, level in self.levels:
             batch = batch.union(level.select("gram", "block", *older, F.lit(False), F.lit(False)))
         earlier = F.row_number().over(Window.partitionBy("gram", "block").orderBy("fresh", "id", "row", "first"))
         scanned = written(batch.withColumn("repeats", F.col("known") | (earlier > 1)).where("fresh").select(
-            "gram", "block", "id", "row", "first", "last", "repeats"), "batch")
+            "gram", "block", "row", "first", "last", "repeats"), "batch", "zstd")
         free_shuffle_files(texts.sparkSession)
         level = scanned.where("not repeats").drop("repeats")
         self.levels.append((level.count(), level))
         return scanned.where("repeats").select("row", "first", "last")
 
     def open_suffixes(self) -> DataFrame:
-        """(gram, id, row, first, last) of suffixes that begin like another one in a different block."""
+        """(gram, row, first, last) of suffixes that begin like another one in a different block."""
 
         def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = None
@@ -189,8 +189,8 @@ class SuffixFamily:
 
         family = reduce(DataFrame.union, [level for _, level in self.levels])
         ordered = family.repartitionByRange("gram", "block").sortWithinPartitions("gram", "block")
-        return ordered.select("gram", "id", "row", "first", "last").mapInArrow(
-            neighbours, "gram bigint, id bigint, row bigint, first bigint, last bigint")
+        return ordered.select("gram", "row", "first", "last").mapInArrow(
+            neighbours, "gram bigint, row bigint, first bigint, last bigint")
 
 
 def _blocks(found: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -260,7 +260,7 @@ def _bucketed(texts: DataFrame, n: int) -> DataFrame:
     """Write a table in ``n`` buckets of ``row``, so that joins on it do not move the texts again."""
     spark, path = texts.sparkSession, scratch_dir(texts.sparkSession, "texts")
     name = "texts_" + path.rsplit("-", 1)[1]
-    texts.repartition(n, "row").write.bucketBy(n, "row").option("path", path).saveAsTable(name)
+    texts.repartition(n, "row").write.bucketBy(n, "row").option("path", path).option("compression", "zstd").saveAsTable(name)
     table = spark.table(name)
     table.schema
     spark.sql(f"DROP TABLE {name}")
