@@ -91,6 +91,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Folders that ``scratch_dir`` made in this process.
+_made: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
@@ -98,9 +102,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     path = f"{root}{sep}ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _made.add(path)
     return path
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_dir`` made in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    _made.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 

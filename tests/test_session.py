@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, remove_scratch, scratch_dir
 
 
 class _Conf:
@@ -55,3 +55,13 @@ def test_local_master_gets_a_fresh_folder_without_touching_the_setting():
 def test_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(_Session("spark://cluster:7077"))
+
+
+def test_only_folders_of_this_run_are_removed(spark, tmp_path):
+    own = scratch_dir(spark, "test")
+    spark.range(3).write.mode("overwrite").parquet(own)
+    remove_scratch(spark, own)
+    assert not os.path.exists(own.removeprefix("file:"))
+    with pytest.raises(ValueError, match="not made by this run"):
+        remove_scratch(spark, str(tmp_path))
+    assert tmp_path.exists()
