@@ -30,7 +30,7 @@ from ledgerlens.llm.arrow import numbers, runs
 from ledgerlens.llm.near_duplicates import written
 from ledgerlens.llm.words import _BASE, _UNBASE, _powers, mix
 from ledgerlens.operators.lookup import lookup
-from ledgerlens.session import free_shuffle_files, scratch_dir, shuffle_width
+from ledgerlens.session import free_shuffle_files, remove_scratch, scratch_dir, shuffle_width
 
 GRAM = 24
 #: Bytes of text that are hashed at a time.
@@ -143,6 +143,19 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
         sample, "gram bigint, block bigint, id bigint, row bigint, first bigint, last bigint, known boolean")
 
 
+class _Level:
+    """A table of sampled suffixes that can be dropped once it is merged into another."""
+
+    def __init__(self, rows: DataFrame):
+        self.spark, self.path = rows.sparkSession, scratch_dir(rows.sparkSession, "level")
+        rows.write.mode("overwrite").parquet(self.path, compression="zstd")
+        self.rows = self.spark.read.schema(rows.schema).parquet(self.path)
+        self.size = self.rows.count()
+
+    def drop(self) -> None:
+        remove_scratch(self.spark, self.path)
+
+
 class SuffixFamily:
     """Levels of sampled suffixes whose blocks all differ."""
 
@@ -154,23 +167,34 @@ class SuffixFamily:
 
         Returns (row, first, last) of the suffixes whose windows all repeat.
         """
-        while len(self.levels) > 1 and self.levels[-2][0] <= 2 * self.levels[-1][0]:
-            (n, older), (m, newer) = self.levels[-2:]
-            self.levels[-2:] = [(n + m, written(older.union(newer), "level", "zstd"))]
+        while len(self.levels) > 1 and self.levels[-2].size <= 2 * self.levels[-1].size:
+            older, newer = self.levels[-2:]
+            self.levels[-2:] = [_Level(older.rows.union(newer.rows))]
+            older.drop(), newer.drop()
         batch = _suffixes(texts, self.length).withColumn("fresh", F.lit(True))
         older = [F.lit(0).cast("bigint").alias(c) for c in ("id", "row", "first", "last")]
-        for _, level in self.levels:
-            batch = batch.union(level.select("gram", "block", *older, F.lit(False), F.lit(False)))
+        for level in self.levels:
+            batch = batch.union(level.rows.select("gram", "block", *older, F.lit(False), F.lit(False)))
         earlier = F.row_number().over(Window.partitionBy("gram", "block").orderBy("fresh", "id", "row", "first"))
-        scanned = written(batch.withColumn("repeats", F.col("known") | (earlier > 1)).where("fresh").select(
-            "gram", "block", "row", "first", "last", "repeats"), "batch", "zstd")
+        scanned = _Level(batch.withColumn("repeats", F.col("known") | (earlier > 1)).where("fresh").select(
+            "gram", "block", "row", "first", "last", "repeats"))
         free_shuffle_files(texts.sparkSession)
-        level = scanned.where("not repeats").drop("repeats")
-        self.levels.append((level.count(), level))
-        return scanned.where("repeats").select("row", "first", "last")
+        repeats = written(scanned.rows.where("repeats").select("row", "first", "last"), "repeats", "zstd")
+        self.levels.append(_Level(scanned.rows.where("not repeats").drop("repeats")))
+        scanned.drop()
+        return repeats
 
-    def open_suffixes(self) -> DataFrame:
-        """(gram, row, first, last) of suffixes that begin like another one in a different block."""
+    def drop(self) -> None:
+        """Delete all levels."""
+        while self.levels:
+            self.levels.pop().drop()
+
+    def open_suffixes(self, parts: int = 4) -> DataFrame:
+        """(gram, row, first, last) of suffixes that begin like another one in a different block.
+
+        The family is sorted in ``parts`` steps, so that only a part of it is on its way
+        between executors at a time.
+        """
 
         def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = None
@@ -187,10 +211,16 @@ class SuffixFamily:
             if held is not None:
                 yield held
 
-        family = reduce(DataFrame.union, [level for _, level in self.levels])
-        ordered = family.repartitionByRange("gram", "block").sortWithinPartitions("gram", "block")
-        return ordered.select("gram", "row", "first", "last").mapInArrow(
-            neighbours, "gram bigint, row bigint, first bigint, last bigint")
+        family = reduce(DataFrame.union, [level.rows for level in self.levels])
+        found = []
+        for part in range(parts):
+            # Hashes are spread evenly, so their remainders are too.
+            ordered = (family.where(F.pmod("gram", F.lit(parts)) == part)
+                       .repartitionByRange("gram", "block").sortWithinPartitions("gram", "block"))
+            found.append(written(ordered.select("gram", "row", "first", "last").mapInArrow(
+                neighbours, "gram bigint, row bigint, first bigint, last bigint"), "open"))
+            free_shuffle_files(family.sparkSession)
+        return reduce(DataFrame.union, found)
 
 
 def _blocks(found: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -291,8 +321,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, batches: int =
     family = SuffixFamily(length)
     found = [family.add(texts.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi))))
              for lo, hi in zip(borders, borders[1:])]
-    found_open = written(family.open_suffixes(), "open")
-    free_shuffle_files(docs.sparkSession)
+    found_open = family.open_suffixes()
+    family.drop()
     # As many partitions as buckets, or Spark would move the texts after all.
     with shuffle_width(docs.sparkSession, buckets):
         blocks = written(_blocks(found_open, texts, length), "blocks")
