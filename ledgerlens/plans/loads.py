@@ -127,8 +127,10 @@ def incremental_transaction_load(tx: DataFrame, target: str, period: str = "year
     mark = max((int(x) for x in notes if x != "no time"), default=None)
     at = lambda micros: F.timestamp_micros(F.lit(micros))
     new = tx if mark is None else tx.where(F.col("ingest_ts").isNull() | (F.col("ingest_ts") >= at(mark)))
-    start = len(notes)
-    for n, span in enumerate(ingest_batches(new, period)[:stop_after], start):
+    batches = ingest_batches(new, period)[:stop_after]
+    if not notes and not batches:
+        return tx.select(*TX_COLUMNS).limit(0)
+    for n, span in enumerate(batches, len(notes)):
         rows = tx.where(F.col("ingest_ts").isNull() if span is None
                         else F.col("ingest_ts").between(at(span[0]), at(span[1])))
         first = (rows.groupBy("tx_hash")

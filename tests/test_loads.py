@@ -191,3 +191,9 @@ def test_sink_round_trips_are_exact(spark, odd_dir):
             == sorted(map(repr, activity.monthly_avg_value(tx).collect())))
     assert (rankings.top_contract_listings_by_value_job(spark, odd_dir).collect()
             == rankings.top_contract_listings_by_value(tx, contracts).collect())
+
+
+def test_incremental_load_of_an_empty_table(spark, odd_dir, tmp_path):
+    tx = read_transactions(spark, odd_dir)
+    empty = loads.incremental_transaction_load(tx.limit(0), str(tmp_path / "t"))
+    assert empty.columns == loads.TX_COLUMNS and empty.count() == 0
