@@ -7,8 +7,9 @@ import pytest
 from ledgerlens.plans.balances import monthly_richest_addresses
 from ledgerlens.plans.recent_activity import DailyActivity, rolling_30day_active_addresses
 from ledgerlens.plans.repair import write_repaired_transactions
+from ledgerlens.plans.risk import payment_risk_features
 from ledgerlens.sources import read_transactions
-from ledgerlens.sources.tables import BLOCKS, TRANSACTIONS
+from ledgerlens.sources.tables import BLOCKS, SCAM_REPORTS, TRANSACTIONS
 from tests.compare import duck
 
 # All rows are made up for the tests.
@@ -47,6 +48,21 @@ def test_balances_last_until_the_next_transfer(spark):
                    ("12/2017", 1, "a", 30), ("12/2017", 2, "c", 20)]
 
 
+def test_features_know_the_past_only(spark):
+    day = 86400
+    midnight = 17000 * day
+    rows = tx(spark, ("1", "a", "r", "10", midnight - 1, 1, 0), ("2", "a", "r", "20", midnight, 1, 0),
+              ("3", "a", "q", "60", midnight, 1, 0), ("4", "b", "r", "1", midnight + day - 1, 1, 0),
+              ("5", "a", "r", "5", midnight + day, 1, 0), ("5", "a", "r", "999", midnight, 1, 3),
+              ("6", "a", "r", "0", midnight, 1, 0), ("7", "a", "r", "1", None, 1, 0))
+    reported = dt.datetime.fromtimestamp(midnight, dt.timezone.utc)
+    scams = spark.createDataFrame([(1, "r", "x", "y", None, reported, None), (2, "q", "x", "y", None, None, None)], SCAM_REPORTS)
+    got = payment_risk_features(rows.repartition(3), scams).orderBy("tx_hash").collect()
+    assert [tuple(r) for r in got] == [
+        ("1", 0, None, 0, 0, False), ("2", 1, 10.0, 1, 1, False), ("3", 1, 10.0, 0, 0, False),
+        ("4", 0, None, 0, 2, True), ("5", 3, 30.0, 2, 2, True)]
+
+
 EXACT = """
 WITH roles AS (
   SELECT CAST(make_timestamp(block_ts * 1000000) AS DATE) AS day, unnest([from_address, nullif(to_address, '')]) AS address
