@@ -66,6 +66,14 @@ RECEIPTS = T.StructType([
     T.StructField("gas_used", T.LongType()),
 ])
 
+FLOWS = T.StructType([
+    T.StructField("transfer_id", T.LongType()),
+    T.StructField("from_address", T.StringType()),
+    T.StructField("to_address", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("block_ts", T.LongType()),
+])
+
 TABLES = {
     "ledger_tx": TRANSACTIONS,
     "ledger_blocks": BLOCKS,
@@ -73,6 +81,8 @@ TABLES = {
     "scam_reports": SCAM_REPORTS,
     "export_lines": EXPORT_LINES,
     "ledger_receipts": RECEIPTS,
+    "ledger_text": EXPORT_LINES,
+    "ledger_flows": FLOWS,
 }
 
 
