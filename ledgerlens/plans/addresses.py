@@ -101,16 +101,16 @@ def address_spelling_variants(tx: DataFrame, contracts: DataFrame, scams: DataFr
 def contract_daily_active_senders(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contract and UTC day, distinct senders and rows.
 
-    Rows are first reduced to (recipient, day, sender) so the join with the
-    contract list sees one row per distinct sender and day.
+    Senders are counted before the join with the contract list, which then
+    sees one row per recipient and day, however busy the recipient is.
     """
     rows = tx.withColumn("day", utc_day("block_ts")).where(
         F.col("day").isNotNull() & F.col("to_address").isNotNull())
     per_sender = rows.groupBy(F.col("to_address").alias("address"), "day", "from_address").agg(
         F.count(F.lit(1)).alias("n"))
-    named = per_sender.join(contracts.select("address"), "address", "left_semi")
-    return named.groupBy("address", "day").agg(F.count(F.lit(1)).alias("senders"),
-                                               F.sum("n").alias("tx_count"))
+    per_day = per_sender.groupBy("address", "day").agg(F.count(F.lit(1)).alias("senders"),
+                                                       F.sum("n").alias("tx_count"))
+    return per_day.join(contracts.select("address"), "address", "left_semi")
 
 
 def token_standard_value(tx: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -202,12 +202,14 @@ def write_monthly_report_lines(tx: DataFrame, path: str) -> DataFrame:
 
 def write_ranked_contract_report(tx: DataFrame, contracts: DataFrame, path: str,
                                  k: int = 10) -> DataFrame:
-    """Write the top contract listings as ``address, total`` lines in rank order."""
+    """Write the top contract listings as ``address, total`` lines and return the lines as written."""
     top = rankings.top_contract_listings_by_value(tx, contracts, k)
     report = ranked_report_lines(top, "address", "total_value",
                                  [F.col("total_value").desc(), F.col("address").asc_nulls_first()])
     write_ranked_report(report, path)
-    return report
+    # At most k lines in one file, so row ids follow their order.
+    return tx.sparkSession.read.text(path).select(
+        (F.monotonically_increasing_id() + 1).cast("int").alias("rank"), F.col("value").alias("line"))
 
 
 # --------------------------------------------------------------- run them all

@@ -76,10 +76,9 @@ def top_contracts_by_tx_count(tx: DataFrame, contracts: DataFrame, k: int = 10)
     pairs = (tx.where(F.col("to_address").isNotNull())
              .groupBy(F.col("to_address").alias("address"), "from_address")
              .agg(F.count(F.lit(1)).alias("n")))
-    named = contract_transactions(pairs, contracts, on="address")
-    per = named.groupBy("address").agg(F.sum("n").alias("tx_count"),
+    per = pairs.groupBy("address").agg(F.sum("n").alias("tx_count"),
                                        F.count(F.lit(1)).alias("senders"))
-    return top_k(per, "tx_count", ["address"], k)
+    return top_k(contract_transactions(per, contracts, on="address"), "tx_count", ["address"], k)
 
 
 def top_miners_by_block_size(blocks: DataFrame, k: int = 10) -> DataFrame:
