@@ -268,30 +268,30 @@ def run_all_analyses(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 
 # ------------------------------------------------------------- job wrappers
 
-def partition_transactions_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partition_transactions_by_month_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return partition_transactions_by_month(read_transactions(spark, tables_dir),
-                                           scratch_dir(spark, "tx_by_month"))
+                                           target or scratch_dir(spark, "tx_by_month"))
 
 
-def incremental_transaction_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_transaction_load_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return incremental_transaction_load(read_transactions(spark, tables_dir),
-                                        scratch_dir(spark, "tx_incremental"))
+                                        target or scratch_dir(spark, "tx_incremental"))
 
 
-def contracts_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contracts_upsert(read_contracts(spark, tables_dir), scratch_dir(spark, "contracts_dim"))
+def contracts_upsert_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return contracts_upsert(read_contracts(spark, tables_dir), target or scratch_dir(spark, "contracts_dim"))
 
 
-def write_monthly_report_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_monthly_report_lines_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return write_monthly_report_lines(read_transactions(spark, tables_dir),
-                                      scratch_dir(spark, "monthly_report"))
+                                      target or scratch_dir(spark, "monthly_report"))
 
 
-def write_ranked_contract_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_ranked_contract_report_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return write_ranked_contract_report(read_transactions(spark, tables_dir),
                                         read_contracts(spark, tables_dir),
-                                        scratch_dir(spark, "ranked_report"))
+                                        target or scratch_dir(spark, "ranked_report"))
 
 
-def run_all_analyses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_all_analyses(spark, tables_dir, scratch_dir(spark, "analyses"))
+def run_all_analyses_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return run_all_analyses(spark, tables_dir, target or scratch_dir(spark, "analyses"))

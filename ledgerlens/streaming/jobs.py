@@ -246,22 +246,22 @@ def stream_block_ingest(spark: SparkSession, source: str, work: str,
 
 # ------------------------------------------------------------- job wrappers
 
-def stream_monthly_tx_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monthly_tx_count_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return stream_monthly_tx_count(spark, table_path(tables_dir, "ledger_tx"),
-                                   scratch_dir(spark, "stream_monthly"))
+                                   target or scratch_dir(spark, "stream_monthly"))
 
 
-def stream_scam_payment_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_scam_payment_alerts_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return stream_scam_payment_alerts(spark, table_path(tables_dir, "ledger_tx"),
                                       read_scam_reports(spark, tables_dir),
-                                      scratch_dir(spark, "stream_alerts"))
+                                      target or scratch_dir(spark, "stream_alerts"))
 
 
-def stream_hourly_recipient_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_recipient_value_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return stream_hourly_recipient_value(spark, table_path(tables_dir, "ledger_tx"),
-                                         scratch_dir(spark, "stream_hourly"))
+                                         target or scratch_dir(spark, "stream_hourly"))
 
 
-def stream_block_ingest_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_block_ingest_restart_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return stream_block_ingest(spark, table_path(tables_dir, "ledger_blocks"),
-                               scratch_dir(spark, "stream_blocks"))
+                               target or scratch_dir(spark, "stream_blocks"))
