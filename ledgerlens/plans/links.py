@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.components import graph_width
+from ledgerlens.operators.components import graph_width, numbered
 from ledgerlens.operators.lookup import lookup
 from ledgerlens.plans.common import with_amount
 from ledgerlens.session import cut_lineage, shuffle_width
@@ -101,34 +101,46 @@ def address_core_numbers(tx: DataFrame, max_rounds: int = 500) -> DataFrame:
 
     Every address starts with its number of links.  In each round it drops to the largest k
     for which k of its partners stand at k or more, until nothing changes (Montresor et al.,
-    "Distributed k-Core Decomposition").  Raises RuntimeError if it still does after
+    "Distributed k-Core Decomposition").  After the first round only addresses that a partner
+    has dropped below are looked at again.  Raises RuntimeError if cores still change after
     ``max_rounds``.
     """
+    spark = tx.sparkSession
     a, b = F.least("from_address", "to_address"), F.greatest("from_address", "to_address")
-    links = tx.where("from_address != to_address and to_address != ''").select(a.alias("a"), b.alias("b")).distinct()
-    edges = cut_lineage(links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-                                     .alias("e")).select(F.col("e.a").alias("address"), F.col("e.b").alias("partner")))
-    total = edges.count()
-    with shuffle_width(tx.sparkSession, graph_width(total)):
-        cores = cut_lineage(edges.groupBy("address").agg(F.count("*").alias("links")).withColumn("core", F.col("links")))
-        falling = Window.partitionBy("address").orderBy(F.desc("level"))
+    names, links = numbered(tx.where("from_address != to_address and to_address != ''").select(
+        a.alias("u"), b.alias("v")).distinct())
+    total = 2 * links.count()
+    width = graph_width(total)
+    with shuffle_width(spark, width):
+        # Kept with this layout, so that rounds pick the links of some addresses without moving the others.
+        edges = links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias(
+            "e")).select(F.col("e.u").alias("node"), F.col("e.v").alias("partner")).repartition(width, "node").persist()
+        cores = cut_lineage(edges.groupBy("node").agg(F.count("*").alias("links")).withColumn("core", F.col("links")))
+        falling = Window.partitionBy("node").orderBy(F.desc("level"))
+        near = edges
         for _ in range(max_rounds if total else 0):
             # Partners that stand alike are counted together, so a hub is a few rows.
-            levels = lookup(edges, cores.select(F.col("address").alias("partner"), "links", F.col("core").alias("level")),
-                            "partner", "links", "address", total=total)
-            counts = levels.groupBy("address", "level").agg(F.count("*").alias("n"))
-            reached = counts.withColumn("above", F.sum("n").over(falling)).groupBy("address").agg(
+            levels = lookup(near, cores.select(F.col("node").alias("partner"), "links", F.col("core").alias("level")),
+                            "partner", "links", "node", total=total)
+            counts = levels.groupBy("node", "level").agg(F.count("*").alias("n"))
+            reached = counts.withColumn("above", F.sum("n").over(falling)).groupBy("node").agg(
                 F.max(F.least("level", "above")).alias("now"))
-            after = cut_lineage(cores.join(reached, "address").select(
-                "address", "links", F.least("core", "now").alias("core"), (F.col("now") < F.col("core")).alias("changed")))
-            moving = after.where("changed").limit(1).count()
-            cores = after.drop("changed")
-            if not moving:
+            fallen = cut_lineage(cores.join(reached, "node").where("now < core").select("node", "core", "now"))
+            if fallen.isEmpty():
                 break
+            cores = cut_lineage(cores.join(fallen.select("node", "now"), "node", "left").select(
+                "node", "links", F.coalesce("now", "core").alias("core")))
+            felt = edges.join(fallen, "node").groupBy(F.col("partner").alias("node")).agg(
+                F.min("now").alias("low"), F.max("core").alias("high"))
+            due = cut_lineage(cores.join(felt, "node").where("core > low and core <= high").select("node"))
+            near = edges.join(due, "node", "left_semi")
         else:
             if total:
                 raise RuntimeError(f"cores still change after {max_rounds} rounds")
-    return cores
+        found = cut_lineage(names.join(cores, names["id"] == cores["node"]).select(
+            names["node"].alias("address"), "links", "core"))
+        edges.unpersist()
+    return found
 
 
 # ------------------------------------------------------------- job wrappers

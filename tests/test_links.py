@@ -62,3 +62,10 @@ def test_a_payer_of_all_scams_links_every_pair_once(spark, monkeypatch):
            for r in links.linked_scam_addresses(payments(spark, pairs), scams).collect()}
     assert len(got) == 30 * 29 // 2
     assert got["s01", "s02"] == (2, 2, 2) and got["s00", "s01"] == (1, 1, 2) and got["s03", "s29"] == (1, 1, 1)
+
+
+def test_later_core_rounds_read_fewer_links(spark, monkeypatch):
+    read, lookup = [], links.lookup
+    monkeypatch.setattr(links, "lookup", lambda left, *a, **k: read.append(left.count()) or lookup(left, *a, **k))
+    links.address_core_numbers(payments(spark, hub_graph()))
+    assert len(read) > 1 and max(read[1:]) < read[0]
