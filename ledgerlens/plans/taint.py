@@ -57,7 +57,8 @@ def tainted_funds(flows: DataFrame, scams: DataFrame) -> DataFrame:
     Balances do not depend on taint, so they are found first.  Taint then moves on by one
     hand per round, until none is passed on any more.
     """
-    with shuffle_width(flows.sparkSession, graph_width(flows.count())):
+    parts = graph_width(flows.count())
+    with shuffle_width(flows.sparkSession, parts):
         paid = with_amount(flows).where("amount > 0 and from_address is not null and to_address != ''")
         transfers = cut_lineage(paid.dropDuplicates(["transfer_id"]).select(
             "transfer_id", "from_address", "to_address", "amount"))
@@ -66,8 +67,10 @@ def tainted_funds(flows: DataFrame, scams: DataFrame) -> DataFrame:
         reported = scams.select(F.col("address").alias("reported")).distinct()
         accounts = cut_lineage(_accounts(transfers, width).join(reported, F.col("sender.address") == F.col("reported"), "left"))
         moved = accounts.where("reported is not null").select("recipient", F.col("amount").cast("double").alias("taint"))
+        account = ["address", "spell", "step"]
+        # Kept by account, so that each round moves only the arrivals, and none of them through the driver.
         sends = accounts.where("reported is null and taken > 0").select(
-            "sender.*", "recipient", "taken", F.floor(-F.col("decay") / STEP).alias("step"))
+            "sender.*", "recipient", "taken", F.floor(-F.col("decay") / STEP).alias("step")).repartition(parts, *account).persist()
         rounds = []
         while True:
             moved = cut_lineage(moved)
@@ -77,13 +80,13 @@ def tainted_funds(flows: DataFrame, scams: DataFrame) -> DataFrame:
             # Sends up to one step later still feel an arrival; beyond that, less than exp(-STEP) of it is left.
             arrived = moved.select("recipient.*", "taint", F.explode(F.array(F.lit(0), F.lit(1))).alias("later")).withColumn(
                 "step", F.floor(-F.col("decay") / STEP) + F.col("later"))
-            account = ["address", "spell", "step"]
-            touched = sends.join(arrived.select(*account).distinct(), account, "left_semi")
+            touched = sends.join(arrived.select(*account).distinct().hint("merge"), account, "left_semi")
             both = touched.unionByName(arrived.drop("later"), allowMissingColumns=True)
             weight = F.exp(-F.col("decay") - STEP * F.col("step"))
             held = with_earlier_totals(both, "at", account, {"held": F.col("taint") * weight}, width)
             moved = held.where("taken is not null and held > 0").select(
                 "recipient", (F.col("taken") * F.col("held") / weight).alias("taint"))
+        sends.unpersist()
     tainted = reduce(DataFrame.union, rounds, moved).groupBy(F.col("recipient.address").alias("address")).agg(
         F.sum("taint").alias("tainted"))
     received = transfers.groupBy(F.col("to_address").alias("address")).agg(F.sum("amount").cast("decimal(38,0)").alias("received"))

@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.sequence import with_earlier_totals
 from ledgerlens.plans import taint
 from ledgerlens.plans.reconciliation import export_reconciliation
 from ledgerlens.sources import read_scam_reports, read_table
@@ -84,3 +87,10 @@ def test_each_line_matches_one_row(spark, tmp_path):
         ("blocks", "5", 1, 1, 1, 1), ("contracts", "5", 1, 1, 0, 0), ("transactions", "5", 2, 1, 1, 0),
         ("transactions", "6", 1, 2, 0, 1)]
     assert spark.read.parquet(f"{tmp_path}/unmatched").where("block_number = '8'").count() == 1
+
+
+def test_earlier_totals_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("a", 1, 2), ("a", 5, 3), ("b", 9, 4)], "k string, at long, x long")
+    found = with_earlier_totals(rows, "at", ["k"], {"before": F.col("x")}, width=2)
+    assert {(r.k, r.at): r.before for r in found.collect()} == {("a", 1): 0, ("a", 5): 2, ("b", 9): 0}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
