@@ -16,13 +16,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.components import graph_width
 from ledgerlens.plans.common import with_amount
-from ledgerlens.session import cut_lineage
+from ledgerlens.session import cut_lineage, shuffle_width
 from ledgerlens.sources import read_blocks, read_scam_reports, read_transactions
 
 FEATURES = ["in_n", "in_senders", "sender_ratio", "in_value", "in_mean", "in_zero_share",
             "out_n", "out_recipients", "out_value", "has_out", "span_days", "in_gas_price"]
 
+#: Pairs of addresses that one task sums up per address.
+PAIRS_PER_TASK = 100_000
+
 
 def _signed_log(c):
     """sign(x) * log(1 + |x|): finite for every value, including the
@@ -35,19 +39,28 @@ def address_features(tx: DataFrame) -> DataFrame:
     counterparties, timing and prices, log-scaled where heavy-tailed."""
     rows = with_amount(tx).withColumn("amt", F.coalesce(F.col("amount").cast("double"), F.lit(0.0)))
     to = F.col("to_address")
-    incoming = (rows.where(to.isNotNull() & (to != ""))
+    # One row per pair first, then all pairs of an address in one task: the sketches that count
+    # counterparties take some 3 KB per address, too much to keep for all addresses of a scan.
+    with shuffle_width(tx.sparkSession, graph_width(tx.count())):
+        pairs = cut_lineage(rows.groupBy("from_address", "to_address").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amt").alias("v"),
+            F.count(F.when(F.col("amt") == 0, 1)).alias("zeros"),
+            F.min("block_ts").alias("first"), F.max("block_ts").alias("last"),
+            F.sum(F.col("gas_price").cast("double")).alias("gp"), F.count("gas_price").alias("gp_n")))
+    parts = max(8, -(-pairs.count() // PAIRS_PER_TASK))
+    incoming = (pairs.where(to.isNotNull() & (to != "")).repartition(parts, "to_address")
                 .groupBy(to.alias("address")).agg(
-                    F.count(F.lit(1)).alias("n_in"),
+                    F.sum("n").alias("n_in"),
                     F.approx_count_distinct("from_address", 0.02).alias("senders"),
-                    F.sum("amt").alias("v_in"),
-                    F.avg(F.when(F.col("amt") == 0, 1.0).otherwise(0.0)).alias("zero_share"),
-                    F.min("block_ts").alias("f_in"), F.max("block_ts").alias("l_in"),
-                    F.avg("gas_price").alias("gp_in")))
-    outgoing = rows.groupBy(F.col("from_address").alias("address")).agg(
-        F.count(F.lit(1)).alias("n_out"),
+                    F.sum("v").alias("v_in"),
+                    (F.sum("zeros") / F.sum("n")).alias("zero_share"),
+                    F.min("first").alias("f_in"), F.max("last").alias("l_in"),
+                    (F.sum("gp") / F.nullif(F.sum("gp_n"), F.lit(0))).alias("gp_in")))
+    outgoing = pairs.repartition(parts, "from_address").groupBy(F.col("from_address").alias("address")).agg(
+        F.sum("n").alias("n_out"),
         F.approx_count_distinct("to_address", 0.02).alias("recipients"),
-        F.sum("amt").alias("v_out"),
-        F.min("block_ts").alias("f_out"), F.max("block_ts").alias("l_out"))
+        F.sum("v").alias("v_out"),
+        F.min("first").alias("f_out"), F.max("last").alias("l_out"))
     both = incoming.join(outgoing, "address", "full")
     z = F.lit(0.0)
     n_in = F.coalesce(F.col("n_in").cast("double"), z)

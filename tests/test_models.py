@@ -3,6 +3,7 @@ candidates; clusters cover every address."""
 
 import math
 import os
+import re
 
 import pandas as pd
 
@@ -45,3 +46,17 @@ def test_features_are_finite_for_negative_amounts(spark):
                                "block_ts long, ingest_ts timestamp")
     feats = models.address_features(tx).select(*models.FEATURES).collect()
     assert feats and all(v is not None and math.isfinite(v) for r in feats for v in r)
+
+
+def _payments(spark):
+    return spark.range(5000).selectExpr("cast(id % 70 as string) as from_address", "cast(id as string) as to_address",
+                                        "'1' as value", "id as block_ts", "id as gas_price")
+
+
+def test_tasks_hold_the_sketches_of_few_addresses(spark, monkeypatch):
+    monkeypatch.setattr(models, "PAIRS_PER_TASK", 200)
+    plan = models.address_features(_payments(spark))._jdf.queryExecution().executedPlan().toString()
+    for side in ("from_address", "to_address"):
+        assert re.search(rf"Exchange hashpartitioning\({side}#\d+, 25\), REPARTITION_BY_NUM", plan)
+    # No sketch is sent on: both steps of the sums run where the pairs of an address lie.
+    assert len(re.findall("Exchange hashpartitioning", plan)) <= 4
