@@ -60,3 +60,9 @@ def test_tasks_hold_the_sketches_of_few_addresses(spark, monkeypatch):
         assert re.search(rf"Exchange hashpartitioning\({side}#\d+, 25\), REPARTITION_BY_NUM", plan)
     # No sketch is sent on: both steps of the sums run where the pairs of an address lie.
     assert len(re.findall("Exchange hashpartitioning", plan)) <= 4
+
+
+def test_classifier_features_count_all_rows(spark):
+    found = {r.address: r for r in models.address_features(_payments(spark)).collect()}
+    assert len(found) == 5000 and found["4999"].rows_in == 1 and found["4999"].sender_ratio == 1.0
+    assert round(math.expm1(found["0"].out_n)) == 72
