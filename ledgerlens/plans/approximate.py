@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,35 +11,27 @@ from ledgerlens.functions import month_label, month_start
 from ledgerlens.sources import read_transactions
 
 
-def _partition_candidates(share: float):
-    """Per partition: recipients holding at least ``share`` of its rows."""
-    def run(batches):
-        counts, rows = None, 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["to_address"].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and rows:
-            keep = counts[counts >= share * rows]
-            yield pd.DataFrame({"address": keep.index.astype(str)})
-    return run
+#: Below this share the sketch of frequent recipients is no longer sure to hold them all.
+LEAST_SHARE = 1e-5
 
 
 def approx_heavy_recipients(tx: DataFrame, share: float = 0.01) -> DataFrame:
     """Recipients receiving at least ``share`` of all rows, with exact counts.
 
-    A recipient with ``share`` of all rows holds at least ``share`` of the
-    rows of some partition, so each partition proposes its own heavy
-    recipients from a local count (no shuffle); at most 1/share candidates
-    per partition, a bounded table that is broadcast.  Only candidate rows
-    are then counted exactly and compared with the total row count (a scalar
-    subquery), so the full table is never shuffled by recipient.
+    A sketch of frequent items, of bounded size and filled in one pass, names
+    the candidates; it holds every recipient with ``share`` of the rows.  Only
+    candidate rows are then counted exactly and compared with the total row
+    count (a scalar subquery), so the full table is never shuffled by
+    recipient.  Shares under ``LEAST_SHARE`` count all recipients.
     """
     total = tx.select(F.count(F.lit(1))).scalar()
-    candidates = (tx.select("to_address")
-                  .mapInPandas(_partition_candidates(share), "address string")
-                  .distinct())
-    hits = tx.join(F.broadcast(candidates), tx["to_address"] == candidates["address"], "left_semi")
+    hits = tx.where("to_address is not null")
+    if share >= LEAST_SHARE:
+        # At most 2 / share recipients can stand above one with this share, given the sketch's error.
+        top = math.ceil(2 / share)
+        sketch = F.expr(f"approx_top_k(to_address, {top}, {min(1_000_000, 100 * top)})")
+        candidates = hits.select(sketch.alias("top")).select(F.explode("top.item").alias("address"))
+        hits = hits.join(F.broadcast(candidates), F.col("to_address") == F.col("address"), "left_semi")
     per = (hits.groupBy(F.col("to_address").alias("address"))
            .agg(F.count(F.lit(1)).alias("est_count")))
     return per.where(F.col("est_count") >= total * share)

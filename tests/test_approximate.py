@@ -94,3 +94,11 @@ def test_clusters_are_nearest_centres(spark, small_dir):
     nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     labels = np.array(sorted(out.cluster.unique()))[nearest]
     assert (labels == out.cluster.to_numpy()).mean() > 0.99
+
+
+def test_heavy_recipients_are_found_without_python(spark):
+    tx = spark.range(3000).selectExpr("if(id % 50 = 0, 'hub', if(id % 50 = 1, null, cast(id as string))) as to_address")
+    found = approximate.approx_heavy_recipients(tx)
+    assert [tuple(r) for r in found.collect()] == [("hub", 60)]
+    assert approximate.approx_heavy_recipients(tx, 1e-6).count() == 2881
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()
