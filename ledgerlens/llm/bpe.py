@@ -31,6 +31,8 @@ _NEVER = 1 << 40
 #: Encoded words that a worker remembers, and checked token pairs.
 _WORDS_KEPT, _PAIRS_KEPT = 300_000, 500_000
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+#: Code points whose kind is looked up at a time; a power of two.
+_LOOKED_UP = 1 << 14
 #: The pattern that the word splitter below implements.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _CLITICS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -45,13 +47,19 @@ def _byte_letters() -> dict[str, int]:
 
 
 def character_kinds() -> np.ndarray:
-    """Whether each code point is a space, letter, number or something else."""
-    every = "".join(map(chr, [*range(0xD800), *[32] * 0x800, *range(0xE000, 0x110000)]))
-    kind = np.full(len(every), _OTHER, dtype=np.uint8)
-    for which, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
-        spans = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every)
-        for _, (start, end) in spans:
-            kind[start:end] = which
+    """Whether each code point is a space, letter, number or something else.
+
+    They are looked up in short runs, as strings and spans take over 200 bytes for each.
+    """
+    kind = np.full(0x110000, _OTHER, dtype=np.uint8)
+    splitters = [(which, pre_tokenizers.Split(Regex(pattern), "removed", invert=True))
+                 for which, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"))]
+    for first in range(0, len(kind), _LOOKED_UP):
+        # Surrogates are no characters; spaces stand for them.
+        run = "".join(" " if 0xD800 <= c < 0xE000 else chr(c) for c in range(first, first + _LOOKED_UP))
+        for which, splitter in splitters:
+            for _, (start, end) in splitter.pre_tokenize_str(run):
+                kind[first + start:first + end] = which
     return kind
 
 

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -222,6 +224,19 @@ def test_pipeline_stages_keep_columns_and_one_row_of_each_id(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 2]
 
 
+def test_character_table_takes_little_memory():
+    code = """if True:
+        import resource
+        from ledgerlens.llm import bpe
+        peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        before = peak()
+        kinds = bpe.character_kinds()
+        assert [int(kinds[ord(c)]) for c in " a1-"] == [0, 1, 2, 3] and len(kinds) == 0x110000
+        print((peak() - before) // 1024)"""
+    took = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout
+    assert int(took) < 60
+
+
 def test_tokens_equal_the_tokenizers_library(spark, documents):
     path = jobs.vocabulary_path()
     reference = Tokenizer.from_file(path)
