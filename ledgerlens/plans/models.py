@@ -13,10 +13,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.components import graph_width
+from ledgerlens.operators.lookup import FREQUENT_SHARE
 from ledgerlens.plans.common import with_amount
 from ledgerlens.session import cut_lineage, shuffle_width
 from ledgerlens.sources import read_blocks, read_scam_reports, read_transactions
@@ -34,33 +34,57 @@ def _signed_log(c):
     return F.signum(c) * F.log1p(F.abs(c))
 
 
+def _latest(name: str) -> Column:
+    """The largest value of a column, for sums that also count counterparties.
+
+    Spark sorts rows by key for a maximum of structs, and then holds the sums of one key
+    at a time.  Hashed, the sketches of all addresses of a task stay in memory, 3 KB each.
+    """
+    return F.max(F.struct(name))[name]
+
+
+def _per_address(pairs: DataFrame, side: str, sums: list[Column]) -> DataFrame:
+    """``sums`` over the pairs of each address on one side, as ``address`` and their names.
+
+    All pairs of an address meet in one task, except for the few addresses with a large
+    share of all pairs: those are summed up where their pairs lie, and then joined.
+    """
+    total = pairs.count()
+    parts = max(8, -(-total // PAIRS_PER_TASK))
+    frequent = cut_lineage(pairs.groupBy(F.col(side).alias("_frequent")).agg(F.count(F.lit(1)).alias("_n"))
+                           .where(F.col("_n") > max(total * FREQUENT_SHARE, PAIRS_PER_TASK // 10)).select("_frequent"))
+    among = F.col(side).eqNullSafe(F.col("_frequent"))
+    summed = lambda rows: rows.groupBy(F.col(side).alias("address")).agg(*sums)
+    others = summed(pairs.join(F.broadcast(frequent), among, "left_anti").repartition(parts, side))
+    if frequent.isEmpty():
+        return others
+    large = cut_lineage(summed(pairs.join(F.broadcast(frequent), among, "left_semi")))
+    return others.union(large.repartition(parts, "address"))
+
+
 def address_features(tx: DataFrame) -> DataFrame:
     """Per-address behaviour: incoming and outgoing counts, amounts,
     counterparties, timing and prices, log-scaled where heavy-tailed."""
     rows = with_amount(tx).withColumn("amt", F.coalesce(F.col("amount").cast("double"), F.lit(0.0)))
     to = F.col("to_address")
-    # One row per pair first, then all pairs of an address in one task: the sketches that count
-    # counterparties take some 3 KB per address, too much to keep for all addresses of a scan.
-    with shuffle_width(tx.sparkSession, graph_width(tx.count())):
+    with shuffle_width(tx.sparkSession, max(8, -(-tx.count() // PAIRS_PER_TASK))):
         pairs = cut_lineage(rows.groupBy("from_address", "to_address").agg(
             F.count(F.lit(1)).alias("n"), F.sum("amt").alias("v"),
             F.count(F.when(F.col("amt") == 0, 1)).alias("zeros"),
             F.min("block_ts").alias("first"), F.max("block_ts").alias("last"),
             F.sum(F.col("gas_price").cast("double")).alias("gp"), F.count("gas_price").alias("gp_n")))
-    parts = max(8, -(-pairs.count() // PAIRS_PER_TASK))
-    incoming = (pairs.where(to.isNotNull() & (to != "")).repartition(parts, "to_address")
-                .groupBy(to.alias("address")).agg(
-                    F.sum("n").alias("n_in"),
-                    F.approx_count_distinct("from_address", 0.02).alias("senders"),
-                    F.sum("v").alias("v_in"),
-                    (F.sum("zeros") / F.sum("n")).alias("zero_share"),
-                    F.min("first").alias("f_in"), F.max("last").alias("l_in"),
-                    (F.sum("gp") / F.nullif(F.sum("gp_n"), F.lit(0))).alias("gp_in")))
-    outgoing = pairs.repartition(parts, "from_address").groupBy(F.col("from_address").alias("address")).agg(
+    incoming = _per_address(pairs.where(to.isNotNull() & (to != "")), "to_address", [
+        F.sum("n").alias("n_in"),
+        F.approx_count_distinct("from_address", 0.02).alias("senders"),
+        F.sum("v").alias("v_in"),
+        (F.sum("zeros") / F.sum("n")).alias("zero_share"),
+        F.min("first").alias("f_in"), _latest("last").alias("l_in"),
+        (F.sum("gp") / F.nullif(F.sum("gp_n"), F.lit(0))).alias("gp_in")])
+    outgoing = _per_address(pairs, "from_address", [
         F.sum("n").alias("n_out"),
         F.approx_count_distinct("to_address", 0.02).alias("recipients"),
         F.sum("v").alias("v_out"),
-        F.min("first").alias("f_out"), F.max("last").alias("l_out"))
+        F.min("first").alias("f_out"), _latest("last").alias("l_out")])
     both = incoming.join(outgoing, "address", "full")
     z = F.lit(0.0)
     n_in = F.coalesce(F.col("n_in").cast("double"), z)

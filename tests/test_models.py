@@ -6,6 +6,8 @@ import os
 import re
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import models
 from ledgerlens.sources import read_blocks, read_scam_reports, read_transactions
@@ -66,3 +68,22 @@ def test_classifier_features_count_all_rows(spark):
     found = {r.address: r for r in models.address_features(_payments(spark)).collect()}
     assert len(found) == 5000 and found["4999"].rows_in == 1 and found["4999"].sender_ratio == 1.0
     assert round(math.expm1(found["0"].out_n)) == 72
+
+
+def test_sketches_are_held_one_at_a_time(spark):
+    plan = models.address_features(_payments(spark))._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert steps and all("SortAggregate" in line for line in steps)
+
+
+def test_addresses_with_many_pairs_have_the_same_features(spark, monkeypatch):
+    # Half of the rows come from one sender, and some from none.
+    rows = _payments(spark).withColumn("from_address", F.expr(
+        "case when cast(to_address as int) % 2 = 0 then 'large' when cast(to_address as int) % 9 > 0 then from_address end"))
+    found = lambda: sorted((tuple(r) for r in models.address_features(rows).collect()), key=str)
+    whole = found()
+    monkeypatch.setattr(models, "PAIRS_PER_TASK", 200)
+    parted = found()
+    assert [r[0] for r in parted] == [r[0] for r in whole]
+    for a, b in zip(parted, whole):
+        assert a[1:] == pytest.approx(b[1:])
